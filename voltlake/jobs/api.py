@@ -131,6 +131,12 @@ def ingest_api_nested_records(spark: SparkSession, data_dir: str, run_id: str =
     good = ap.good_pages(pages)
     _quarantine(lake, good)
     _report_failed(lake, pages)
+    rows = nested_rows(good)
+    return _land(spark, data_dir, NUMBERED_OBJECT, rows, lake, run_id, run_ts)
+
+
+def nested_rows(good: DataFrame) -> DataFrame:
+    """Forecast records of the pages up to each request's first empty page."""
     v = js.parse_payload(F.col("payload"))
     empty = F.coalesce(F.size(F.try_variant_get(v, "$.data", "array<variant>")), F.lit(0)) == 0
     first_empty = good.filter(empty).groupBy("request_id").agg(F.min("page_no").alias("first_empty"))
@@ -147,8 +153,7 @@ def ingest_api_nested_records(spark: SparkSession, data_dir: str, run_id: str =
         ("local_resource_zone", _text(r, "$.localResourceZone")),
         ("load_mw", F.try_variant_get(r, "$.load", "double")),
     ]
-    rows = records.select(*_flatten(records, declared, kept, "data"))
-    return _land(spark, data_dir, NUMBERED_OBJECT, rows, lake, run_id, run_ts)
+    return records.select(*_flatten(records, declared, kept, "data"))
 
 
 # Hourly and daily variables requested from the forecast API, in request order.

@@ -171,3 +171,36 @@ def published_rows(lake: Lake, result: RunResult, empty_like: DataFrame) -> Data
     if result.status == "SUCCESS" and result.target_path:
         return lake.spark.read.schema(empty_like.schema).parquet(result.target_path)
     return lake.spark.createDataFrame([], empty_like.schema)
+
+
+def run_object(
+    spark: SparkSession,
+    data_dir: str,
+    object_id: str,
+    load: Callable[[SourceIdentity], RunResult],
+    previous_mark: str | None = None,
+    run_id: str | None = None,
+) -> RunResult:
+    """Run one catalog object the way the scheduler does.
+
+    A disabled object is skipped with no side effects. A storage or
+    masking policy violation stops the run before anything is read
+    (POLICY_FAILED, no ledger row). Otherwise ``load`` runs the object's
+    processor through :func:`run_to_bronze`.
+    """
+    from voltlake.sources.tables import read_table
+
+    objects = read_table(spark, data_dir, "source_objects").filter(F.col("object_id") == object_id)
+    current = catalog_objects(objects).select("enabled").first()
+    if current is None:
+        raise KeyError(f"object {object_id} is not in the catalog")
+    if current["enabled"] is False:
+        return RunResult(object_id, run_id or "", "SKIPPED", None, None, previous_mark=previous_mark)
+    systems = read_table(spark, data_dir, "source_systems")
+    columns = read_table(spark, data_dir, "source_columns").filter(F.col("object_id") == object_id)
+    storages = read_table(spark, data_dir, "storage_targets")
+    resolved = cat.resolve(objects, systems, columns)
+    rules = sorted(r["rule"] for r in cat.policy_violations(resolved, objects, columns, storages).collect())
+    if rules:
+        return RunResult(object_id, run_id or "", "POLICY_FAILED", None, None, previous_mark=previous_mark, error=",".join(rules))
+    return load(source_identity(spark, data_dir, object_id))

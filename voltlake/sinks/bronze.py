@@ -13,6 +13,7 @@ SUCCESS event (also ignored), never a half-visible run.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -171,6 +172,9 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Appends to one state table share its commit folder, so runs that
+        # share a lake from several threads append one at a time.
+        self._append_lock = threading.Lock()
 
     # -- paths ---------------------------------------------------------
     def state(self, name: str) -> str:
@@ -225,7 +229,11 @@ class Lake:
 
     # -- state tables --------------------------------------------------
     def _append(self, name: str, rows: list[tuple], schema: T.StructType) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.state(name))
+        self._append_df(name, self.spark.createDataFrame(rows, schema))
+
+    def _append_df(self, name: str, df: DataFrame) -> None:
+        with self._append_lock:
+            df.coalesce(1).write.mode("append").parquet(self.state(name))
 
     def read_state(self, name: str, schema: T.StructType) -> DataFrame:
         fs, folder = self._fs_path(self.state(name))
@@ -268,7 +276,7 @@ class Lake:
         df = self.spark.createDataFrame([row], EVENT_SCHEMA)
         if error_message is not None:
             df = df.withColumn("error_message", redact_credentials(F.col("error_message")))
-        df.coalesce(1).write.mode("append").parquet(self.state("run_events"))
+        self._append_df("run_events", df)
 
     def append_manifest(
         self,

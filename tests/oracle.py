@@ -1,0 +1,68 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in os.listdir(data_dir):
+        if name.endswith(".parquet"):
+            table = name[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
+    return con
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return None
+        return round(value, 6)
+    if isinstance(value, pd.Timestamp):
+        if value.tzinfo is not None:
+            value = value.tz_convert("UTC").tz_localize(None)
+        return value.isoformat()
+    if hasattr(value, "isoformat"):
+        if getattr(value, "tzinfo", None) is not None:
+            value = value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if hasattr(value, "tolist"):
+        return tuple(value.tolist())
+    if isinstance(value, (list, tuple)):
+        return tuple(value)
+    try:
+        if pd.isna(value):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if hasattr(value, "item"):
+        return _norm(value.item())
+    return value
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+
+
+def rows_of_duck(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    result = con.execute(sql)
+    names = [d[0] for d in result.description]
+    rows = [tuple(_norm(v) for v in r) for r in result.fetchall()]
+    return names, sorted(rows, key=repr)
+
+
+def assert_same(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
+    names, expected = rows_of_duck(con, sql)
+    assert list(df.columns) == names, f"columns differ: {df.columns} vs {names}"
+    got = rows_of_spark(df)
+    assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
+    for a, b in zip(got, expected):
+        assert a == b, f"first difference: spark={a} duckdb={b}"

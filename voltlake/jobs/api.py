@@ -23,6 +23,12 @@ OFFSET_OBJECT = "gridops_east_hourly_load"
 NUMBERED_OBJECT = "gridops_central_load_forecast"
 WEATHER_OBJECT = "skycast_wx_weather_forecast"
 LINKED_OBJECT = "outage_links_outage_events"
+# Unmodeled fields each object's runs always carry (null when absent).
+OFFSET_EXTRA = ["revision_note_reason_code"]
+NUMBERED_EXTRA = [
+    "time_interval_resolution", "time_interval_start", "time_interval_end", "time_interval_value", "load",
+    "market_day_day_type", "market_day_season_code",
+]
 RECORD_PATHS = {OFFSET_OBJECT: "$.items", NUMBERED_OBJECT: "$.data", LINKED_OBJECT: "$.records"}
 
 
@@ -58,7 +64,11 @@ def document_order(samples: list[str], record_key: str) -> dict[tuple[str, ...],
     return order
 
 
-def _flatten(records: DataFrame, declared: list[tuple[str, Column]], sample_pages: DataFrame, record_key: str) -> list[Column]:
+def _flatten(records: DataFrame, declared: list[tuple[str, Column]], sample_pages: DataFrame, record_key: str,
+             expected: list[str] = ()) -> list[Column]:
+    """Declared columns, then every other leaf as text under its flattened
+    name (declared names win, then the first key; lists dropped).
+    ``expected`` flattened names are always present, null when absent."""
     leaves = js.discover_leaves(records, "record", []).get((), [])
     samples = [r["payload"] for r in sample_pages.select("payload").limit(3).collect()]
     order = document_order(samples, record_key)
@@ -73,6 +83,7 @@ def _flatten(records: DataFrame, declared: list[tuple[str, Column]], sample_page
             continue
         taken.add(name)
         cols.append(js.leaf_value(F.col("record"), leaf.path, "string").alias(name))
+    cols += [F.lit(None).cast("string").alias(n) for n in expected if n not in taken]
     return cols
 
 
@@ -120,7 +131,7 @@ def offset_records(good: DataFrame) -> DataFrame:
         ("mw", F.try_variant_get(r, "$.mw", "double")),
         ("is_verified", F.try_variant_get(r, "$.is_verified", "boolean")),
     ]
-    return records.select(*_flatten(records, declared, good, "items"))
+    return records.select(*_flatten(records, declared, good, "items", OFFSET_EXTRA))
 
 
 def ingest_api_nested_records(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -153,7 +164,7 @@ def nested_rows(good: DataFrame) -> DataFrame:
         ("local_resource_zone", _text(r, "$.localResourceZone")),
         ("load_mw", F.try_variant_get(r, "$.load", "double")),
     ]
-    return records.select(*_flatten(records, declared, kept, "data"))
+    return records.select(*_flatten(records, declared, kept, "data", NUMBERED_EXTRA))
 
 
 # Hourly and daily variables requested from the forecast API, in request order.
@@ -163,29 +174,38 @@ WEATHER_DAILY = [("shortwave_radiation_sum", "double")]
 
 def weather_rows(good: DataFrame) -> DataFrame:
     """One row per hourly time step with station scalars and the daily
-    values of the step's date."""
+    values of the step's date. Arrays are pulled out of each document once,
+    before the time steps are exploded."""
     v = js.parse_payload(F.col("payload"))
     docs = good.select("param_set_name", "param_set_path", v.alias("v")).filter(F.col("v").isNotNull())
-    times = F.try_variant_get(F.col("v"), "$.hourly.time", "array<string>")
-    steps = docs.select("*", F.posexplode(times).alias("i", "time"))
-    daily_times = F.try_variant_get(F.col("v"), "$.daily.time", "array<string>")
+    doc = F.col("v")
+    arrays = docs.select(
+        "param_set_name",
+        "param_set_path",
+        F.try_variant_get(doc, "$.hourly.time", "array<string>").alias("__times"),
+        F.try_variant_get(doc, "$.daily.time", "array<string>").alias("__days"),
+        *[F.try_variant_get(doc, f"$.hourly.{n}", f"array<{k}>").alias(f"__h_{n}") for n, k in WEATHER_HOURLY],
+        *[F.try_variant_get(doc, f"$.daily.{n}", f"array<{k}>").alias(f"__d_{n}") for n, k in WEATHER_DAILY],
+        F.try_variant_get(doc, "$.latitude", "double").alias("latitude"),
+        F.try_variant_get(doc, "$.longitude", "double").alias("longitude"),
+        F.try_variant_get(doc, "$.elevation", "bigint").alias("elevation"),
+        F.try_variant_get(doc, "$.timezone", "string").alias("timezone"),
+    )
+    steps = arrays.select("*", F.posexplode("__times").alias("i", "time"))
     daily_time = F.substring_index(F.col("time"), "T", 1)
-    day_pos = F.array_position(daily_times, daily_time)
+    day_pos = F.array_position(F.col("__days"), daily_time)
     cols = [
         to_timestamp_utc(F.col("time")).alias("forecast_time"),
         F.col("time"),
         daily_time.alias("daily_time"),
     ]
-    for name, kind in WEATHER_HOURLY:
-        cols.append(F.get(F.try_variant_get(F.col("v"), f"$.hourly.{name}", f"array<{kind}>"), F.col("i")).alias(name))
-    for name, kind in WEATHER_DAILY:
-        values = F.try_variant_get(F.col("v"), f"$.daily.{name}", f"array<{kind}>")
-        cols.append(F.when(day_pos > 0, F.get(values, (day_pos - 1).cast("int"))).alias(name))
+    cols += [F.get(F.col(f"__h_{n}"), F.col("i")).alias(n) for n, _ in WEATHER_HOURLY]
+    cols += [F.when(day_pos > 0, F.get(F.col(f"__d_{n}"), (day_pos - 1).cast("int"))).alias(n) for n, _ in WEATHER_DAILY]
     cols += [
-        F.try_variant_get(F.col("v"), "$.latitude", "double").alias("latitude"),
-        F.try_variant_get(F.col("v"), "$.longitude", "double").alias("longitude"),
-        F.try_variant_get(F.col("v"), "$.elevation", "bigint").alias("elevation"),
-        F.try_variant_get(F.col("v"), "$.timezone", "string").alias("timezone"),
+        "latitude",
+        "longitude",
+        "elevation",
+        "timezone",
         F.col("param_set_name").alias("_parameter_set_name"),
         F.col("param_set_path").alias("_parameter_set_path"),
     ]

@@ -111,25 +111,20 @@ def ingest_all_enabled_objects(
     spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, parallel: int = 4
 ) -> DataFrame:
     """Every catalog object in one scheduled batch: skipped and blocked
-    objects are reported, the others run through their processor (a few at
-    a time, each a separate Spark job) with their own ledger events and
+    objects are reported; the others run through their processor (a few at
+    a time, each its own Spark jobs) with their own ledger events and
     marks. Objects whose source has not landed fail with that reason."""
     from voltlake.functions.text import redact_credentials
     from voltlake.jobs.catalog import catalog_run_plan
     from voltlake.operators.incremental import incremental_filter
     from voltlake.operators.watermarks import mark_as_timestamp
+    from voltlake.plans.runner import all_identities
 
     lake = Lake(spark, new_workspace(spark, "batch"))
-    plan = catalog_run_plan(spark, data_dir).collect()
+    plan_df = catalog_run_plan(spark, data_dir).withColumn("__start", mark_as_timestamp(F.col("start_mark")))
+    plan = plan_df.collect()
+    identity = all_identities(spark, data_dir)
     sources = _object_sources(spark, data_dir)
-    marks = {}
-    for row in plan:
-        if row["start_mark"] is not None:
-            marks[row["object_id"]] = row["start_mark"]
-    parsed = {}
-    if marks:
-        pairs = spark.createDataFrame(list(marks.items()), "object_id string, mark string")
-        parsed = {r["object_id"]: r["ts"] for r in pairs.select("object_id", mark_as_timestamp(F.col("mark")).alias("ts")).collect()}
 
     def run_one(row) -> tuple:
         object_id = row["object_id"]
@@ -137,28 +132,41 @@ def ingest_all_enabled_objects(
             status = "SKIPPED" if row["action"] == "skip" else "POLICY_FAILED"
             return (object_id, row["action"], row["processor"], None, status, None, None, None, row["reason"])
         run_id = new_run_id(run_ts)
-
-        def load(source: SourceIdentity) -> RunResult:
-            try:
-                if object_id not in sources:
-                    raise LookupError(f"no landed source for object {object_id}")
-                rows, mark_column = sources[object_id]()
-            except Exception as exc:
-                lake.append_event(source, run_id, "RUNNING", run_ts)
-                lake.append_event(source, run_id, "FAILED", run_ts, end=datetime.now(timezone.utc), error_message=str(exc))
-                return RunResult(object_id, run_id, "FAILED", error=str(exc))
-            start = parsed.get(object_id)
-            if mark_column and start is not None:
-                rows = incremental_filter(rows, mark_column, start)
-            shaped = with_lineage(rows, source, run_id, run_ts)
-            return run_to_bronze(lake, source, shaped, run_id, run_ts, mark_column=mark_column if start is not None else None,
-                                 previous_mark=marks.get(object_id))
-
-        result = run_object(spark, data_dir, object_id, load, previous_mark=marks.get(object_id), run_id=run_id)
+        source = identity[object_id]
+        try:
+            if object_id not in sources:
+                raise LookupError(f"no landed source for object {object_id}")
+            rows, mark_column = sources[object_id]()
+        except Exception as exc:
+            lake.append_event(source, run_id, "RUNNING", run_ts)
+            lake.append_event(source, run_id, "FAILED", run_ts, end=datetime.now(timezone.utc), error_message=str(exc))
+            return (object_id, row["action"], row["processor"], run_id, "FAILED", 0, row["start_mark"], None, str(exc))
+        start = row["__start"]
+        if mark_column and start is not None:
+            rows = incremental_filter(rows, mark_column, start)
+        shaped = with_lineage(rows, source, run_id, run_ts)
+        result = run_to_bronze(
+            lake, source, shaped, run_id, run_ts,
+            mark_column=mark_column if start is not None else None, previous_mark=row["start_mark"],
+        )
         return (object_id, row["action"], row["processor"], result.run_id, result.status, result.rows_written,
-                marks.get(object_id), result.new_mark, result.error)
+                row["start_mark"], result.new_mark, result.error)
 
+    # Objects whose source has not landed fail at once; their RUNNING and
+    # FAILED events go to the ledger in a single append.
+    missing = [r for r in plan if r["action"] == "run" and r["object_id"] not in sources]
+    failed_events, failed_rows = [], []
+    for row in missing:
+        run_id = new_run_id(run_ts)
+        message = f"no landed source for object {row['object_id']}"
+        source = identity[row["object_id"]]
+        failed_events.append((source, run_id, "RUNNING", run_ts, None, None, None, None, None, None))
+        failed_events.append((source, run_id, "FAILED", run_ts, datetime.now(timezone.utc), None, None, None, message, None))
+        failed_rows.append((row["object_id"], "run", row["processor"], run_id, "FAILED", 0, row["start_mark"], None, message))
+    if failed_events:
+        lake.append_events(failed_events)
+    runnable = [r for r in plan if not (r["action"] == "run" and r["object_id"] not in sources)]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(run_one, plan))
+        results = failed_rows + list(pool.map(run_one, runnable))
     out = spark.createDataFrame(results, BATCH_SCHEMA)
     return out.withColumn("error", redact_credentials(F.col("error")))

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def profile_columns(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+
+
+def profile_columns(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per column: exact rows and nulls (NaN counts as null) and an
-    approximate count of distinct non-null values (HLL++, ~1% standard
-    error)."""
+    approximate count of distinct non-null values.
+
+    Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``;
+    2^14 buckets give about 0.8% standard error). Types the sketch does not
+    take are counted through their exact text form."""
     metrics = []
     for field in df.schema.fields:
         c = F.col(field.name)
@@ -25,9 +31,11 @@ def profile_columns(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
             counted = F.when(~F.isnan(c), c)
         else:
             counted = c
+        if not isinstance(field.dataType, SKETCH_TYPES):
+            counted = counted.cast("string")
         metrics += [
             F.count_if(missing).alias(f"n__{field.name}"),
-            F.approx_count_distinct(counted, relative_sd).alias(f"d__{field.name}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(counted, lg_config_k)).alias(f"d__{field.name}"),
         ]
     wide = df.agg(F.count(F.lit(1)).alias("__rows"), *metrics)
     rows = F.array(

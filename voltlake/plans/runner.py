@@ -56,17 +56,11 @@ def mark_text(ts: object) -> str | None:
     return str(ts)
 
 
-def source_identity(spark: SparkSession, data_dir: str, object_id: str, load_strategy: str | None = None) -> SourceIdentity:
-    """Settings of one object from the resolved catalog (one small row)."""
-    from voltlake.sources.tables import read_table
-
-    objects_raw = read_table(spark, data_dir, "source_objects").filter(F.col("object_id") == object_id)
-    systems = read_table(spark, data_dir, "source_systems")
-    columns = read_table(spark, data_dir, "source_columns").filter(F.col("object_id") == object_id)
-    storages = read_table(spark, data_dir, "storage_targets")
+def identities(objects_raw: DataFrame, systems: DataFrame, columns: DataFrame, storages: DataFrame) -> DataFrame:
+    """Lineage identity and security settings of every catalog object."""
     current = catalog_objects(objects_raw)
     resolved = cat.resolve(objects_raw, systems, columns)
-    row = (
+    return (
         current.alias("o")
         .join(resolved.alias("r"), "object_id", "left")
         .join(F.broadcast(storages).alias("s"), F.col("r.target_storage_name") == F.col("s.storage_name"), "left")
@@ -83,8 +77,26 @@ def source_identity(spark: SparkSession, data_dir: str, object_id: str, load_str
             F.coalesce(F.col("o.masking_required"), F.lit(False)).alias("masking_required"),
             F.col("s.encryption_mode").alias("storage_encryption_mode"),
         )
-        .first()
     )
+
+
+def all_identities(spark: SparkSession, data_dir: str) -> dict[str, SourceIdentity]:
+    """Identities of all catalog objects, one small row each."""
+    from voltlake.sources.tables import read_table
+
+    frame = identities(*[read_table(spark, data_dir, n) for n in ("source_objects", "source_systems", "source_columns", "storage_targets")])
+    return {r["object_id"]: SourceIdentity(**r.asDict()) for r in frame.collect()}
+
+
+def source_identity(spark: SparkSession, data_dir: str, object_id: str, load_strategy: str | None = None) -> SourceIdentity:
+    """Settings of one object from the resolved catalog (one small row)."""
+    from voltlake.sources.tables import read_table
+
+    objects_raw = read_table(spark, data_dir, "source_objects").filter(F.col("object_id") == object_id)
+    systems = read_table(spark, data_dir, "source_systems")
+    columns = read_table(spark, data_dir, "source_columns").filter(F.col("object_id") == object_id)
+    storages = read_table(spark, data_dir, "storage_targets")
+    row = identities(objects_raw, systems, columns, storages).first()
     if row is None:
         raise KeyError(f"object {object_id} is not in the catalog")
     identity = SourceIdentity(**row.asDict())

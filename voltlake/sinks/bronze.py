@@ -254,28 +254,23 @@ class Lake:
         error_message: str | None = None,
         watermark_value: str | None = None,
     ) -> None:
+        self.append_events([(source, run_id, status, start, end, rows_extracted, rows_written, target_path, error_message, watermark_value)])
+
+    def append_events(self, events: list[tuple]) -> None:
+        """Append ledger events in one write. Each event is (source, run_id,
+        status, start, end, rows_extracted, rows_written, target_path,
+        error_message, watermark_value); error text is redacted on the way."""
         now = datetime.now(timezone.utc)
-        event_id = int(now.timestamp() * 1_000_000)
-        row = (
-            event_id,
-            run_id,
-            source.object_id,
-            source.source_system,
-            source.source_type,
-            source.object_name,
-            status,
-            now,
-            start,
-            end,
-            rows_extracted,
-            rows_written,
-            target_path,
-            error_message,
-            watermark_value,
+        base_id = int(now.timestamp() * 1_000_000)
+        rows = []
+        for i, (source, run_id, status, start, end, extracted, written, path, error, mark) in enumerate(events):
+            rows.append(
+                (base_id + i, run_id, source.object_id, source.source_system, source.source_type, source.object_name,
+                 status, now, start, end, extracted, written, path, error, mark)
+            )
+        df = self.spark.createDataFrame(rows, EVENT_SCHEMA).withColumn(
+            "error_message", redact_credentials(F.col("error_message"))
         )
-        df = self.spark.createDataFrame([row], EVENT_SCHEMA)
-        if error_message is not None:
-            df = df.withColumn("error_message", redact_credentials(F.col("error_message")))
         self._append_df("run_events", df)
 
     def append_manifest(

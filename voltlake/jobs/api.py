@@ -394,3 +394,41 @@ def render_station_requests(spark: SparkSession, data_dir: str, run_date: date =
         F.when(F.col("ok"), url).alias("url"),
         F.when(F.col("ok"), F.lit("ready")).otherwise(F.lit("failed")).alias("status"),
     )
+
+
+_CLEAN = "regexp_replace(regexp_replace({c}, '^\\x{{FEFF}}', ''), '^\\s+|\\s+$', '', 'g')"
+
+RENDER_STATION_REQUESTS_SQL = f"""
+WITH s AS (
+  SELECT set_name, row_no, {_CLEAN.format(c="val_lat")} AS lat_text, {_CLEAN.format(c="val_lon")} AS lon_text
+  FROM station_sets
+), c AS (
+  SELECT *, TRY_CAST(lat_text AS DOUBLE) AS lat, TRY_CAST(lon_text AS DOUBLE) AS lon FROM s
+)
+SELECT set_name AS _parameter_set_name, row_no, '2026-07-01' AS start_date, '2026-07-16' AS end_date,
+       CASE WHEN coalesce(lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon), false)
+            THEN '{FORECAST_ENDPOINT}?latitude=' || lat_text || '&longitude=' || lon_text ||
+                 '&{FORECAST_QUERY}&start_date=2026-07-01&end_date=2026-07-16' END AS url,
+       CASE WHEN coalesce(lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon), false)
+            THEN 'ready' ELSE 'failed' END AS status
+FROM c
+"""
+
+FINAL_FETCH_ATTEMPTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT object_id, request_id, attempt, page_no, requested_at, http_status, request_url,
+         param_set_name, param_set_path, payload
+  FROM api_pages
+), p AS (
+  SELECT object_id, request_id, page_no, request_url, arg_max(http_status, attempt) AS final_status,
+         count(*) AS attempt_rows, count(DISTINCT attempt) AS n_attempts, max(attempt) AS last_attempt,
+         min(attempt) FILTER (WHERE http_status IN (400, 401, 403, 404)) AS first_fatal
+  FROM a GROUP BY object_id, request_id, page_no, request_url
+)
+SELECT request_id, max(object_id) AS object_id, count(*) AS pages,
+       count(*) FILTER (WHERE final_status = 200) AS pages_ok, sum(attempt_rows)::BIGINT AS attempts,
+       CASE WHEN count(*) FILTER (WHERE final_status <> 200) = 0 THEN 'ok' ELSE 'failed' END AS outcome,
+       min(final_status) FILTER (WHERE final_status <> 200) AS final_error_status,
+       coalesce(bool_or(coalesce(last_attempt > first_fatal, false) OR n_attempts > 4), false) AS policy_breach
+FROM p GROUP BY request_id
+"""

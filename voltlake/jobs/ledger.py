@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.text import redact_credentials as redact
-from voltlake.jobs.sql_parts import CATALOG_OBJECTS_CTE, CATALOG_SYSTEMS_CTE, LEDGER_CTE, redact_sql
+from voltlake.jobs.sql_parts import CATALOG_OBJECTS_CTE, CATALOG_SYSTEMS_CTE, LEDGER_CTE, RESOLVED_CTE, redact_sql
 from voltlake.operators import catalog as cat
 from voltlake.operators import ledger
 from voltlake.operators.latest import catalog_objects
@@ -232,3 +232,35 @@ def bronze_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_path",
         F.coalesce(F.col("target_path") == expected, F.lit(False)).alias("matches"),
     )
+
+
+MANIFEST_ROWS_SQL = f"""
+WITH {LEDGER_CTE}, {CATALOG_OBJECTS_CTE}, {CATALOG_SYSTEMS_CTE}, {RESOLVED_CTE}
+SELECT r.run_id, r.object_id, r.source_system, r.source_type, r.object_name, c.load_strategy,
+       r.rows_extracted, r.rows_written, r.end_time_utc AS created_at_utc, c.classification,
+       coalesce(o.contains_bcsi, false) AS contains_bcsi, coalesce(o.contains_pii, false) AS contains_pii,
+       coalesce(o.encryption_required, false) AS encryption_required,
+       coalesce(o.masking_required, false) AS masking_required,
+       NULL::BOOLEAN AS masking_policy_applied, st.encryption_mode AS storage_encryption_mode
+FROM run_ledger_current r
+JOIN resolved c USING (object_id)
+LEFT JOIN catalog_objects o USING (object_id)
+LEFT JOIN storage_targets st ON st.storage_name = c.target_storage_name
+WHERE r.status = 'SUCCESS'
+"""
+
+BRONZE_RUN_PATHS_SQL = f"""
+WITH {LEDGER_CTE}, {CATALOG_OBJECTS_CTE}, {CATALOG_SYSTEMS_CTE}, {RESOLVED_CTE},
+p AS (
+  SELECT r.run_id, r.target_path,
+         st.root_uri || CASE WHEN coalesce(st.path_prefix, '') <> '' THEN '/' || st.path_prefix ELSE '' END
+         || '/bronze/source_type=' || r.source_type || '/source_system=' || r.source_system || '/object=' || r.object_name
+         || '/ingest_year=' || strftime(r.start_time_utc, '%Y') || '/ingest_month=' || strftime(r.start_time_utc, '%m')
+         || '/ingest_day=' || strftime(r.start_time_utc, '%d') || '/run_id=' || r.run_id || '/' AS expected_path
+  FROM run_ledger_current r
+  JOIN resolved c USING (object_id)
+  JOIN storage_targets st ON st.storage_name = c.target_storage_name
+  WHERE r.status = 'SUCCESS'
+)
+SELECT run_id, expected_path, target_path, coalesce(target_path = expected_path, false) AS matches FROM p
+"""

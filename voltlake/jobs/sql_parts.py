@@ -68,3 +68,30 @@ current_marks AS (
   SELECT object_id, watermark_value, run_id, committed_at_utc FROM watermark_commits
   QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY committed_at_utc DESC, run_id DESC) = 1
 )"""
+
+RESOLVED_CTE = f"""
+resolved AS (
+  SELECT o.object_id, {trim_ws_sql('o.source_system')} AS source_system,
+         coalesce({blank_null_sql('o.load_strategy')}, {blank_null_sql('s.default_load_strategy')}, 'full') AS load_strategy,
+         coalesce({blank_null_sql('o.target_storage_name')}, {blank_null_sql('s.default_target_storage')}, 'local_bronze')
+           AS target_storage_name,
+         coalesce({blank_null_sql('o.classification')}, {blank_null_sql('s.default_classification')}, 'internal') AS classification
+  FROM catalog_objects o
+  LEFT JOIN catalog_systems s ON {trim_ws_sql('o.source_system')} = {trim_ws_sql('s.source_system')}
+  WHERE coalesce(o.enabled, true)
+)"""
+
+
+def mapped_type_sql(expr: str) -> str:
+    """Bronze type of a source type name (null stays null)."""
+    base = f"regexp_replace(lower({trim_ws_sql(f'split_part({expr}, ' + chr(39) + '(' + chr(39) + ', 1)')}), '\\s+', ' ', 'g')"
+    return f"""CASE WHEN {expr} IS NULL THEN NULL
+      WHEN {base} = 'bigint' THEN 'bigint'
+      WHEN {base} IN ('int', 'integer', 'smallint', 'tinyint') THEN 'integer'
+      WHEN {base} IN ('bit', 'boolean', 'bool') THEN 'boolean'
+      WHEN {base} IN ('decimal', 'numeric', 'money', 'smallmoney') THEN 'decimal'
+      WHEN {base} IN ('float', 'real', 'double precision') THEN 'float'
+      WHEN {base} = 'date' THEN 'date'
+      WHEN {base} IN ('datetime', 'datetime2', 'smalldatetime', 'datetimeoffset', 'timestamp',
+                      'timestamp with time zone', 'timestamp without time zone') THEN 'timestamp'
+      ELSE 'string' END"""

@@ -25,7 +25,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state (seen keys, per-run aggregates) in RocksDB
-    on local disk instead of the JVM heap."""
+    on local disk instead of the JVM heap. A restarted query keeps the
+    provider recorded in its checkpoint."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
@@ -77,6 +78,7 @@ def ledger_state_stream(events: DataFrame) -> DataFrame:
 
 def start_ledger_stream(events: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the current-run table under ``state`` from an event stream."""
+    use_rocksdb_state(events.sparkSession)
     writer = (
         ledger_state_stream(events)
         .writeStream.outputMode("update")
@@ -97,6 +99,7 @@ def start_dedup_stream(rows: DataFrame, keys: list[str], target: str, checkpoint
     """Land a stream keeping the first copy of each key; later copies (in the
     same or any later batch) are dropped by the streaming de-duplication
     state, and the sink writes one folder per batch."""
+    use_rocksdb_state(rows.sparkSession)
     writer = (
         rows.dropDuplicates(keys)
         .writeStream.outputMode("append")

@@ -14,6 +14,7 @@ from voltlake.functions.text import strip_ws
 from voltlake.jobs import DEFAULT_RUN_ID, DEFAULT_RUN_TS
 from voltlake.operators import api_pages as ap
 from voltlake.operators import json_shape as js
+from voltlake.operators.requests import RuntimeValue, render_requests, resolve_runtime_values
 from voltlake.plans.runner import published_rows, run_to_bronze, source_identity
 from voltlake.session import new_workspace
 from voltlake.sinks.bronze import Lake, with_lineage
@@ -369,30 +370,39 @@ FORECAST_ENDPOINT = "https://api.skycast.invalid/v1/forecast"
 FORECAST_QUERY = "daily=shortwave_radiation_sum&hourly=temperature_2m,relative_humidity_2m,rain,wind_speed_10m"
 FORECAST_DAYS_AHEAD = 15
 DEFAULT_RUN_DATE = date(2026, 7, 1)
+# Runtime values of the forecast request: coordinates from the station's
+# parameter-set row, dates from the run date.
+FORECAST_VALUES = [
+    RuntimeValue("latitude", "parameter_set_value", "__lat_text", required=True),
+    RuntimeValue("longitude", "parameter_set_value", "__lon_text", required=True),
+    RuntimeValue("start_date", "current_date"),
+    RuntimeValue("end_date", "days_ahead", offset_days=FORECAST_DAYS_AHEAD),
+]
+FORECAST_REQUEST = [
+    ("latitude", "{latitude}"),
+    ("longitude", "{longitude}"),
+    ("daily", "shortwave_radiation_sum"),
+    ("hourly", "temperature_2m,relative_humidity_2m,rain,wind_speed_10m"),
+    ("start_date", "{start_date}"),
+    ("end_date", "{end_date}"),
+]
 
 
 def render_station_requests(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """One forecast request URL per station context for the run date."""
+    """One forecast request URL per station context for the run date;
+    contexts without valid coordinates are refused."""
     contexts = parameter_contexts(read_table(spark, data_dir, "station_sets"))
-    start = F.date_format(F.lit(run_date), "yyyy-MM-dd")
-    end = F.date_format(F.date_add(F.lit(run_date), FORECAST_DAYS_AHEAD), "yyyy-MM-dd")
-    url = F.concat(
-        F.lit(f"{FORECAST_ENDPOINT}?latitude="),
-        F.col("__lat_text"),
-        F.lit("&longitude="),
-        F.col("__lon_text"),
-        F.lit(f"&{FORECAST_QUERY}&start_date="),
-        start,
-        F.lit("&end_date="),
-        end,
+    valued = resolve_runtime_values(contexts, FORECAST_VALUES, run_date).withColumn(
+        "runtime_ok", F.col("runtime_ok") & F.col("ok")
     )
-    return contexts.select(
+    rendered = render_requests(valued, FORECAST_ENDPOINT, FORECAST_REQUEST)
+    return rendered.select(
         "_parameter_set_name",
         "row_no",
-        start.alias("start_date"),
-        end.alias("end_date"),
-        F.when(F.col("ok"), url).alias("url"),
-        F.when(F.col("ok"), F.lit("ready")).otherwise(F.lit("failed")).alias("status"),
+        F.col("runtime_start_date").alias("start_date"),
+        F.col("runtime_end_date").alias("end_date"),
+        "url",
+        "status",
     )
 
 

@@ -217,7 +217,7 @@ def ingest_weather_timeseries(spark: SparkSession, data_dir: str, run_id: str =
     """Weather forecast documents unnested into hourly rows."""
     lake = Lake(spark, new_workspace(spark, "api-weather"))
     pages = _pages(spark, data_dir, WEATHER_OBJECT)
-    good = ap.good_pages(pages)
+    good = ap.good_pages(pages, finished_only=False)
     _quarantine(lake, good)
     return _land(spark, data_dir, WEATHER_OBJECT, weather_rows(good), lake, run_id, run_ts)
 

@@ -71,6 +71,14 @@ FROM customer_master
 """
 
 
+def vault_lake(spark: SparkSession) -> Lake:
+    """The lake holding the token vault. It lives at one place under the
+    shared folder, so tokens stay the same from run to run."""
+    from voltlake.session import shared_root
+
+    return Lake(spark, f"{shared_root(spark)}/voltlake/vault")
+
+
 def tokenize_with_vault(lake: Lake, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Tokenize the columns, first appending tokens for new values to the
     lake's vault table; the data then joins the written vault, so every
@@ -86,9 +94,9 @@ def tokenize_with_vault(lake: Lake, df: DataFrame, columns: tuple[str, ...]) ->
 
 
 def mask_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids replaced by vault tokens (the vault starts empty here)."""
-    lake = Lake(spark, new_workspace(spark, "tokenize"))
-    return tokenize_with_vault(lake, read_table(spark, data_dir, CUSTOMERS), TOKEN_COLUMNS)
+    """Customer ids replaced by their vault tokens; values new to the vault
+    get new tokens first."""
+    return tokenize_with_vault(vault_lake(spark), read_table(spark, data_dir, CUSTOMERS), TOKEN_COLUMNS)
 
 
 def masked_customers(lake: Lake, raw: DataFrame, salt: str) -> DataFrame:
@@ -107,7 +115,8 @@ def ingest_customer_master_masked(
     go to the vault and the manifest records that masking ran."""
     lake = Lake(spark, new_workspace(spark, "customer-masked"))
     source = source_identity(spark, data_dir, CUSTOMER_OBJECT, load_strategy="full")
-    rows = with_lineage(masked_customers(lake, read_table(spark, data_dir, CUSTOMERS), salt), source, run_id, run_ts)
+    masked = masked_customers(vault_lake(spark), read_table(spark, data_dir, CUSTOMERS), salt)
+    rows = with_lineage(masked, source, run_id, run_ts)
     result = run_to_bronze(lake, source, rows, run_id, run_ts, masking_applied=True)
     return published_rows(lake, result, rows)
 
@@ -151,7 +160,7 @@ def masking_results(raw: DataFrame, masked: DataFrame, vault: DataFrame) -> Data
 
 def check_masking(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Masked customer output checked for shape and for surviving raw values."""
-    lake = Lake(spark, new_workspace(spark, "check-masking"))
+    lake = vault_lake(spark)
     raw = read_table(spark, data_dir, CUSTOMERS)
     masked = masked_customers(lake, raw, salt)
     vault = lake.spark.read.schema(m.VAULT_SCHEMA_STRUCT).parquet(lake.state("token_vault"))

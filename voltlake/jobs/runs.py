@@ -87,7 +87,10 @@ def _object_sources(spark: SparkSession, data_dir: str) -> dict[str, Callable[[]
         "survey_drops_workbook_sections": lambda: (landed.sectioned_schema_rows(table("raw_file_lines")), None),
         api.OFFSET_OBJECT: lambda: (api.offset_records(pages(api.OFFSET_OBJECT)), None),
         api.NUMBERED_OBJECT: lambda: (api.nested_rows(pages(api.NUMBERED_OBJECT)), None),
-        api.WEATHER_OBJECT: lambda: (api.weather_rows(pages(api.WEATHER_OBJECT)), None),
+        api.WEATHER_OBJECT: lambda: (
+            api.weather_rows(ap.good_pages(table("api_pages").filter(F.col("object_id") == api.WEATHER_OBJECT), False)),
+            None,
+        ),
         api.LINKED_OBJECT: lambda: (linked(), None),
     }
 

@@ -111,7 +111,7 @@ BATCH_SCHEMA = T.StructType(
 
 
 def ingest_all_enabled_objects(
-    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, parallel: int = 4
+    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, parallel: int = 8
 ) -> DataFrame:
     """Every catalog object in one scheduled batch: skipped and blocked
     objects are reported; the others run through their processor (a few at

@@ -111,18 +111,26 @@ BATCH_SCHEMA = T.StructType(
 
 
 def ingest_all_enabled_objects(
-    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, parallel: int = 8
+    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, parallel: int = 8, salt: str | None = None
 ) -> DataFrame:
     """Every catalog object in one scheduled batch: skipped and blocked
     objects are reported; the others run through their processor (a few at
     a time, each its own Spark jobs) with their own ledger events and
-    marks. Objects whose source has not landed fail with that reason."""
+    marks. Columns the catalog declares masked are masked before staging
+    (an unknown policy fails the run rather than land clear text). Objects
+    whose source has not landed fail with that reason."""
     from voltlake.functions.text import redact_credentials
     from voltlake.jobs.catalog import catalog_run_plan
     from voltlake.operators.incremental import incremental_filter
     from voltlake.operators.watermarks import mark_as_timestamp
+    from voltlake.jobs.masking import DEFAULT_SALT, tokenize_with_vault, vault_lake
+    from voltlake.jobs.metering import DEFAULT_MARK
+    from voltlake.operators.masking import MASK_POLICIES, apply_masks, declared_masks
     from voltlake.plans.runner import all_identities
 
+    columns = read_table(spark, data_dir, "source_columns")
+
+    salt = salt or DEFAULT_SALT
     lake = Lake(spark, new_workspace(spark, "batch"))
     plan_df = catalog_run_plan(spark, data_dir).withColumn("__start", mark_as_timestamp(F.col("start_mark")))
     plan = plan_df.collect()
@@ -144,13 +152,30 @@ def ingest_all_enabled_objects(
             lake.append_event(source, run_id, "RUNNING", run_ts)
             lake.append_event(source, run_id, "FAILED", run_ts, end=datetime.now(timezone.utc), error_message=str(exc))
             return (object_id, row["action"], row["processor"], run_id, "FAILED", 0, row["start_mark"], None, str(exc))
-        start = row["__start"]
-        if mark_column and start is not None:
-            rows = incremental_filter(rows, mark_column, start)
+        # Incremental objects (those with a starting mark) load above it; a
+        # mark that does not parse as a time starts from the default mark.
+        incremental = mark_column is not None and row["start_mark"] is not None
+        if incremental:
+            rows = incremental_filter(rows, mark_column, row["__start"] or DEFAULT_MARK)
+        masks = {p: [c for c in cols if c in rows.columns] for p, cols in declared_masks(columns, object_id).items()}
+        masks = {p: cols for p, cols in masks.items() if cols}
+        unknown = sorted(set(masks) - set(MASK_POLICIES))
+        if unknown:
+            message = f"unsupported mask policy: {', '.join(unknown)}"
+            lake.append_events([
+                (source, run_id, "RUNNING", run_ts, None, None, None, None, None, None),
+                (source, run_id, "FAILED", run_ts, datetime.now(timezone.utc), None, None, None, message, None),
+            ])
+            return (object_id, row["action"], row["processor"], run_id, "FAILED", 0, row["start_mark"], None, message)
+        if masks:
+            rows = apply_masks(rows, masks.get("redact", ()), masks.get("hash", ()), masks.get("partial", ()), salt=salt)
+            if masks.get("tokenize"):
+                rows = tokenize_with_vault(vault_lake(spark), rows, tuple(masks["tokenize"]))
         shaped = with_lineage(rows, source, run_id, run_ts)
         result = run_to_bronze(
             lake, source, shaped, run_id, run_ts,
-            mark_column=mark_column if start is not None else None, previous_mark=row["start_mark"],
+            mark_column=mark_column if incremental else None, previous_mark=row["start_mark"],
+            masking_applied=bool(masks),
         )
         return (object_id, row["action"], row["processor"], result.run_id, result.status, result.rows_written,
                 row["start_mark"], result.new_mark, result.error)

@@ -84,3 +84,29 @@ def tokenize(df: DataFrame, column: str, vault: DataFrame) -> DataFrame:
     )
     joined = df.join(tokens, df[column] == tokens["__raw"], "left")
     return joined.select(*[F.col("__token").alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+MASK_POLICIES = ("redact", "hash", "partial", "tokenize")
+
+
+def declared_masks(columns: DataFrame, object_id: str) -> dict[str, list[str]]:
+    """Mask policy -> bronze column names declared for one object (a few
+    catalog rows). Policy names are trimmed and case-folded; 'none' and
+    empty mean no mask. Unknown policies are returned under their own name
+    so the caller can refuse to load unmasked data."""
+    from voltlake.functions.text import blank_to_null, normalize_name, strip_ws
+
+    rows = (
+        columns.filter((F.col("object_id") == object_id) & (F.col("origin") == "declared"))
+        .select(
+            F.lower(strip_ws(F.col("mask_policy"))).alias("policy"),
+            F.coalesce(blank_to_null(F.col("target_column_name")), normalize_name(F.col("source_column_name"))).alias("name"),
+        )
+        .filter(F.col("policy").isNotNull() & ~F.col("policy").isin("", "none"))
+        .distinct()
+        .collect()
+    )
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["policy"], []).append(r["name"])
+    return out

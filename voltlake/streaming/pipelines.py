@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.functions.text import redact_credentials
 from voltlake.sinks.bronze import Lake, SourceIdentity, run_folder, with_lineage
-from voltlake.streaming.sinks import folder_sink, merge_sink, read_latest
+from voltlake.streaming.sinks import folder_sink
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -77,19 +77,28 @@ def ledger_state_stream(events: DataFrame) -> DataFrame:
 
 
 def start_ledger_stream(events: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the current-run table under ``state`` from an event stream."""
+    """Maintain the current-run table under ``state`` from an event stream.
+
+    Each micro-batch appends the new state of the runs it touched as its own
+    folder (rewritten whole if the batch is replayed), so a batch costs in
+    proportion to its events, not to the size of the ledger."""
     use_rocksdb_state(events.sparkSession)
     writer = (
         ledger_state_stream(events)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge_sink(state, ["run_id"]))
+        .foreachBatch(folder_sink(state))
     )
     return _run(writer, available_now)
 
 
-def current_ledger(spark: SparkSession, state: str) -> DataFrame | None:
-    return read_latest(spark, state)
+def current_ledger(spark: SparkSession, state: str) -> DataFrame:
+    """Current run table: per run, its row from the latest batch that
+    touched it (a grouped max over the change folders)."""
+    from voltlake.operators.latest import latest_by
+
+    changes = spark.read.parquet(state)
+    return latest_by(changes, ["run_id"], "batch_id").drop("batch_id")
 
 
 # -- de-duplicated landing ------------------------------------------------------

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from voltlake.operators.requests import RuntimeValue, render_requests, resolve_runtime_values
 from voltlake.operators.schema import ColumnSpec, apply_schema, discover_schema

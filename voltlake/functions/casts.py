@@ -43,12 +43,8 @@ def to_long(col: Column) -> Column:
     return F.when(value == F.floor(value), (value).try_cast("bigint"))
 
 
-def to_int(col: Column) -> Column:
-    return (to_long(col)).try_cast("int")
 
 
-def to_decimal(col: Column, precision: int = 38, scale: int = 10) -> Column:
-    return (_text(col)).try_cast(f"decimal({precision},{scale})")
 
 
 def to_boolean(col: Column) -> Column:

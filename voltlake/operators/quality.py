@@ -16,8 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RESULT_COLUMNS = ["check", "table_name", "column", "failed_rows", "passed"]
-
 PHONE_PATTERN = r"^\(\d{3}\) \d{3}-\d{4}$"
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]+$"
 TAX_ID_PATTERN = r"^\d{3}-\d{2}-\d{4}$"

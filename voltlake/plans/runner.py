@@ -21,9 +21,6 @@ from voltlake.operators import catalog as cat
 from voltlake.operators.latest import catalog_objects
 from voltlake.sinks.bronze import Lake, SourceIdentity, run_folder
 
-MARK_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-
-
 class RunFailed(Exception):
     """A run that stopped before publishing."""
 

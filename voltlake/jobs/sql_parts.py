@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries of the jobs (DuckDB
+"""SQL building blocks shared by the result SQL of the jobs (DuckDB
 dialect). They restate the same rules as the DataFrame operators in plain
 SQL, so a test can compare the two."""
 

@@ -25,6 +25,8 @@ def test_success_publishes_and_commits_the_mark(spark):
     assert [e.status for e in events] == ["RUNNING", "SUCCESS"]
     assert lake.read_state("watermark_commits", COMMIT_SCHEMA).count() == 1
     assert spark.read.parquet(result.target_path).count() == 2
+    sidecar = spark.read.json(result.target_path + "_manifest").first()
+    assert sidecar.rows_written == 2 and sidecar.run_id == "r1"
 
 
 def test_empty_extract_fails_without_publishing_or_committing(spark):

@@ -150,6 +150,7 @@ def run_to_bronze(
             schema_mode=schema_mode,
             column_count=len(rows.columns),
             write_mode=write_mode,
+            run_path=final,
         )
         lake.append_event(
             source,

@@ -285,7 +285,11 @@ class Lake:
         column_count: int | None = None,
         write_mode: str | None = None,
         truncated: bool = False,
+        run_path: str | None = None,
     ) -> None:
+        """Append the run's manifest to the manifests table and, when the run
+        folder is given, write it beside the data as ``_manifest`` JSON
+        (hidden from data readers by its leading underscore)."""
         row = (
             run_id,
             source.object_id,
@@ -309,7 +313,10 @@ class Lake:
             write_mode,
             truncated,
         )
-        self._append("manifests", [row], MANIFEST_SCHEMA)
+        manifest = self.spark.createDataFrame([row], MANIFEST_SCHEMA)
+        self._append_df("manifests", manifest)
+        if run_path:
+            manifest.coalesce(1).write.mode("overwrite").json(run_path.rstrip("/") + "/_manifest")
 
     def commit_mark(self, object_id: str, value: str, run_id: str) -> None:
         self._append("watermark_commits", [(object_id, value, run_id, datetime.now(timezone.utc))], COMMIT_SCHEMA)

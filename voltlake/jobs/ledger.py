@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.text import redact_credentials as redact
-from voltlake.jobs.sql_parts import CATALOG_OBJECTS_CTE, CATALOG_SYSTEMS_CTE, LEDGER_CTE, RESOLVED_CTE, redact_sql
+from voltlake.jobs.sql_parts import (
+    CATALOG_OBJECTS_CTE,
+    CATALOG_SYSTEMS_CTE,
+    CURRENT_MARKS_CTE,
+    LEDGER_CTE,
+    RESOLVED_CTE,
+    redact_sql,
+)
 from voltlake.operators import catalog as cat
 from voltlake.operators import ledger
 from voltlake.operators.latest import catalog_objects
@@ -264,3 +271,42 @@ p AS (
 )
 SELECT run_id, expected_path, target_path, coalesce(target_path = expected_path, false) AS matches FROM p
 """
+
+
+def mark_ledger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per object, the mark carried by its latest successful run in the
+    ledger against its current committed mark. A run that succeeded but
+    whose commit never landed (a crash between the two) shows as
+    'different' or 'no_commit'."""
+    from voltlake.operators.watermarks import current_marks
+
+    runs = _runs(spark, data_dir).filter((F.col("status") == "SUCCESS") & F.col("watermark_value").isNotNull())
+    latest = runs.groupBy("object_id").agg(
+        F.max_by(F.struct("run_id", "watermark_value"), F.struct("end_time_utc", "run_id")).alias("__r")
+    ).select("object_id", F.col("__r.run_id").alias("ledger_run_id"), F.col("__r.watermark_value").alias("ledger_mark"))
+    commits = current_marks(read_table(spark, data_dir, "watermark_commits")).select(
+        "object_id", F.col("run_id").alias("committed_run_id"), F.col("watermark_value").alias("committed_mark")
+    )
+    joined = latest.join(commits, "object_id", "full_outer")
+    status = (
+        F.when(F.col("committed_mark").isNull(), F.lit("no_commit"))
+        .when(F.col("ledger_mark").isNull(), F.lit("no_ledger_mark"))
+        .when(F.col("ledger_mark") == F.col("committed_mark"), F.lit("same"))
+        .otherwise(F.lit("different"))
+    )
+    return joined.select("object_id", "ledger_run_id", "ledger_mark", "committed_run_id", "committed_mark", status.alias("status"))
+
+
+MARK_LEDGER_AGREEMENT_SQL = f"""
+WITH {LEDGER_CTE}, {CURRENT_MARKS_CTE},
+latest AS (
+  SELECT object_id, run_id AS ledger_run_id, watermark_value AS ledger_mark FROM run_ledger_current
+  WHERE status = 'SUCCESS' AND watermark_value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY end_time_utc DESC NULLS LAST, run_id DESC) = 1
+)
+SELECT coalesce(l.object_id, c.object_id) AS object_id, l.ledger_run_id, l.ledger_mark,
+       c.run_id AS committed_run_id, c.watermark_value AS committed_mark,
+       CASE WHEN c.watermark_value IS NULL THEN 'no_commit' WHEN l.ledger_mark IS NULL THEN 'no_ledger_mark'
+            WHEN l.ledger_mark = c.watermark_value THEN 'same' ELSE 'different' END AS status
+FROM latest l FULL OUTER JOIN current_marks c ON l.object_id = c.object_id
+"""

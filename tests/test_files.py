@@ -52,3 +52,11 @@ def test_per_file_headers(spark, landing):
 def test_xml_records(spark, landing):
     rows = xml_rows(xml_records(files_as_lines(spark, landing, "xml", pattern="*.xml"), "tariff"), "tariff").collect()
     assert sorted((r.account, r.rate) for r in rows) == [("0012", "A1"), ("0013", "B2")]
+
+
+def test_files_without_a_header_get_positional_names(spark, landing):
+    rows = delimited_rows(files_as_lines(spark, landing, "csv", pattern="drop_2.csv"), "csv", ",", True, [("1", "integer")],
+                          header=False)
+    assert rows.columns[:3] == ["0", "1", "2"]
+    got = sorted((r["0"], r["1"]) for r in rows.collect())
+    assert got == [("Customer Name ", None), ("Cy", 9)]

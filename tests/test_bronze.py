@@ -57,3 +57,22 @@ def test_dynamic_overwrite_replaces_only_touched_partitions(spark):
     assert got == [(1, 1), (3, 2)]
     write_partitioned(second, target, mode="append")
     assert spark.read.parquet(target).filter(F.col("ingest_day") == 2).count() == 2
+
+
+def test_declared_error_checks_block_publishing(spark):
+    from voltlake.jobs.quality import blocking_checks
+
+    # Made-up readings: a repeated row id (error) and an unknown change type (warning only).
+    rows = spark.createDataFrame(
+        [(1, "MV1", 1, datetime(2026, 1, 1), 1.0, "A", "I", datetime(2026, 1, 1, 1), 1),
+         (1, "MV1", 2, datetime(2026, 1, 1), 1.0, "A", "X", datetime(2026, 1, 1, 1), 1)],
+        "row_id long, recorderid string, physicalchannel int, interval_start timestamp, interval_kwh double, "
+        "status_code string, changetype string, load_tstz timestamp, etl_batch_nbr long",
+    )
+    recorders = spark.createDataFrame([("MV1",)], "recorderid string")
+    lake = Lake(spark, new_workspace(spark, "test-suite"))
+    check = blocking_checks(recorders, [" RowID_Unique ", "changetype_valid_values"])
+    result = run_to_bronze(lake, SOURCE, rows, "r4", TS, checks=check)
+    assert result.status == "FAILED" and result.error.endswith("rowid_unique")
+    warn_only = blocking_checks(recorders, ["changetype_valid_values"])
+    assert run_to_bronze(lake, SOURCE, rows, "r5", TS, checks=warn_only).status == "SUCCESS"

@@ -342,3 +342,16 @@ SELECT recorderid, physicalchannel, CAST(interval_start AS DATE) AS reading_date
        count(kwh) AS intervals_with_kwh, round(sum(kwh), 6) AS kwh_total
 FROM live GROUP BY recorderid, physicalchannel, CAST(interval_start AS DATE)
 """
+
+
+def blocking_checks(recorders: DataFrame, names: list[str], severity: dict[str, str] = METER_SUITE_SEVERITY):
+    """A check step for the run protocol: runs the named interval checks on
+    the staged rows and returns the error-level checks that failed, which
+    stops the run before anything is published."""
+
+    def check(staged: DataFrame) -> list[str]:
+        wanted = [n.strip().lower() for n in names if n and n.strip().lower() in severity]
+        results = suite_results(staged, recorders, wanted).collect()
+        return sorted(r["check"] for r in results if severity.get(r["check"]) == "error" and r["failed_rows"] > 0)
+
+    return check

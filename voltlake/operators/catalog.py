@@ -413,6 +413,7 @@ def lint(objects_raw: DataFrame, columns: DataFrame) -> DataFrame:
     secret = F.coalesce(
         F.col("connection_name").rlike(r"(?i)(password|pwd=|secret|token|credential|api[ _-]?key)"), F.lit(False)
     )
+
     def finding(name: str, level: str, detail: str | None = None) -> Column:
         return F.struct(
             F.lit(name).alias("finding"), F.lit(level).alias("level"), F.lit(detail).cast("string").alias("detail")

@@ -107,7 +107,9 @@ def _report_failed(lake: Lake, pages: DataFrame) -> None:
     ap.failed_requests(pages).write.mode("append").parquet(lake.state("failed_requests"))
 
 
-def ingest_api_offset_pages(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def ingest_api_offset_pages(
+    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: datetime = DEFAULT_RUN_TS
+) -> DataFrame:
     """Offset-paged hourly load pages shaped into typed rows, unmodeled
     nested fields flattened."""
     lake = Lake(spark, new_workspace(spark, "api-offset"))
@@ -135,7 +137,9 @@ def offset_records(good: DataFrame) -> DataFrame:
     return records.select(*_flatten(records, declared, good, "items", OFFSET_EXTRA))
 
 
-def ingest_api_nested_records(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def ingest_api_nested_records(
+    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: datetime = DEFAULT_RUN_TS
+) -> DataFrame:
     """Numbered-page forecast records: declared nested paths plus every leaf
     flattened; pages after the first empty page are ignored."""
     lake = Lake(spark, new_workspace(spark, "api-nested"))
@@ -213,7 +217,9 @@ def weather_rows(good: DataFrame) -> DataFrame:
     return steps.select(*cols)
 
 
-def ingest_weather_timeseries(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def ingest_weather_timeseries(
+    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: datetime = DEFAULT_RUN_TS
+) -> DataFrame:
     """Weather forecast documents unnested into hourly rows."""
     lake = Lake(spark, new_workspace(spark, "api-weather"))
     pages = _pages(spark, data_dir, WEATHER_OBJECT)

@@ -146,7 +146,11 @@ def masking_results(raw: DataFrame, masked: DataFrame, vault: DataFrame) -> Data
         ok = (F.char_length(F.col(c)) == n) & F.substring(F.col(c), 1, hidden).rlike(r"^\**$")
         checks.append(q.RowCheck("mask_shape", c, F.col(c).isNotNull() & ~F.coalesce(ok, F.lit(False))))
     checks.append(
-        q.RowCheck("mask_shape", "customerid", F.col("customerid").isNotNull() & F.coalesce(F.col("customerid") == F.col("__raw_id"), F.lit(False)))
+        q.RowCheck(
+            "mask_shape",
+            "customerid",
+            F.col("customerid").isNotNull() & F.coalesce(F.col("customerid") == F.col("__raw_id"), F.lit(False)),
+        )
     )
     shape = q.run_row_checks(paired, CUSTOMERS, checks)
     leaks = []

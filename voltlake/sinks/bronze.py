@@ -254,7 +254,9 @@ class Lake:
         error_message: str | None = None,
         watermark_value: str | None = None,
     ) -> None:
-        self.append_events([(source, run_id, status, start, end, rows_extracted, rows_written, target_path, error_message, watermark_value)])
+        self.append_events(
+            [(source, run_id, status, start, end, rows_extracted, rows_written, target_path, error_message, watermark_value)]
+        )
 
     def append_events(self, events: list[tuple]) -> None:
         """Append ledger events in one write. Each event is (source, run_id,

@@ -122,7 +122,9 @@ def ingest_api_offset_pages(
 
 
 def offset_records(good: DataFrame) -> DataFrame:
-    records = js.explode_records(good.withColumn("v", js.parse_payload(F.col("payload"))), "v", "$.items", ["page_id"])
+    records = js.materialize(
+        js.explode_records(good.withColumn("v", js.parse_payload(F.col("payload"))), "v", "$.items", ["page_id"])
+    )
     r = F.col("record")
     declared = [
         ("datetime_beginning_utc", to_timestamp_utc(_text(r, "$.datetime_beginning_utc"))),
@@ -159,7 +161,7 @@ def nested_rows(good: DataFrame) -> DataFrame:
     kept = good.join(first_empty, "request_id", "left").filter(
         F.col("first_empty").isNull() | (F.col("page_no") <= F.col("first_empty"))
     )
-    records = js.explode_records(kept.withColumn("v", v), "v", "$.data", ["page_id"])
+    records = js.materialize(js.explode_records(kept.withColumn("v", v), "v", "$.data", ["page_id"]))
     r = F.col("record")
     declared = [
         ("resolution", _text(r, "$.timeInterval.resolution")),
@@ -294,7 +296,9 @@ def discover_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for object_id, path in RECORD_PATHS.items():
         subset = distinct_pages.filter(F.col("object_id") == object_id)
-        records = js.explode_records(subset.withColumn("v", js.parse_payload(F.col("payload"))), "v", path, ["object_id"])
+        records = js.materialize(
+            js.explode_records(subset.withColumn("v", js.parse_payload(F.col("payload"))), "v", path, ["object_id"])
+        )
         leaves = js.discover_leaves(records, "record", []).get((), [])
         if not leaves:
             continue

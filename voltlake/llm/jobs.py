@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash_dedup
+from voltlake.llm import byte_bpe, exact_dedup, mixing, personal_data, quality_rules, secret_ledger, simhash_dedup, toxicity
 from voltlake.llm.shared import read_documents
+from voltlake.llm.spans import count_kind, only, written
+from voltlake.session import new_workspace
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -23,6 +25,29 @@ def text_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row_no"), *more, "text")
 
 
+def spans_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts and a digest of the spans of ``kinds``, beside all spans."""
+    return found.select(
+        "doc_id",
+        *[count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(written(only(F.col("spans"), kinds)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document, each distinct text scanned once."""
+    versions = read_documents(spark, data_dir).select("doc_id", F.col("text").alias("content"))
+    found = secret_ledger.secrets_by_version(versions, new_workspace(spark, "secret-ledger"))
+    return spans_report(found, [rule.kind for rule in secret_ledger.RULES])
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, by strict patterns and by the candidate model."""
+    rows = read_documents(spark, data_dir).select("doc_id", F.monotonically_increasing_id().alias("row_no"), "text")
+    return spans_report(personal_data.find_personal_data(rows), [rule.kind for rule in personal_data.RULES])
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources at their target weights takes."""
     taken = mixing.words_taken(text_rows(read_documents(spark, data_dir), "source"))
@@ -51,3 +76,12 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document, and whether it passes the fixed and the adaptive rules."""
     verdicts = quality_rules.quality_verdicts(read_documents(spark, data_dir))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the held-out fifth."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    model = toxicity.fit(toxicity.training_sample(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import byte_bpe, exact_dedup, mixing, personal_data, quality_rules, secret_ledger, simhash_dedup, toxicity
+from voltlake.llm import byte_bpe, exact_dedup, mixing, personal_data, quality_rules, repeated_passages, secret_ledger, simhash_dedup, toxicity
 from voltlake.llm.shared import read_documents
 from voltlake.llm.spans import count_kind, only, written
 from voltlake.session import new_workspace
@@ -54,6 +54,12 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of what is left."""
+    rest = repeated_passages.remove_repeats(text_rows(read_documents(spark, data_dir)))
+    return rest.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts of every document, and which of them stays."""
     groups = exact_dedup.duplicate_groups(text_rows(read_documents(spark, data_dir)))

@@ -28,8 +28,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_rep
 # doesn't reject small differences.
 SIGNALS = {
     "symbols_per_word": 0.1,
-    "dup_line_share": 0.3,
-    "repeat_share": 0.2,
+    "dup_line_share": 0.35,
+    "repeat_share": 0.35,
     "word_length": 1.0,
 }
 TWO_SIDED = {"word_length"}

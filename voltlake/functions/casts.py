@@ -20,6 +20,10 @@ _ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\
 _US_DATETIME = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} ?(AM|PM|am|pm)$"
 
 
+# Java would also read '12d' or '0x1p3' as numbers.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def _text(col: Column) -> Column:
     value = strip_ws(col.cast("string"))
     return F.when(value != "", value)
@@ -27,8 +31,8 @@ def _text(col: Column) -> Column:
 
 def to_double(col: Column) -> Column:
     """Double from text; bad text, NaN and empty text become null."""
-    value = (_text(col)).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    value = _text(col)
+    return F.when(value.rlike(_NUMBER), value.try_cast("double"))
 
 
 def nan_to_null(col: Column) -> Column:
@@ -39,8 +43,9 @@ def nan_to_null(col: Column) -> Column:
 def to_long(col: Column) -> Column:
     """Whole number from text: '2', '2.0' and '1e3' parse; fractions and
     other text become null."""
-    value = (_text(col)).try_cast("decimal(38,10)")
-    return F.when(value == F.floor(value), (value).try_cast("bigint"))
+    value = _text(col)
+    exact = value.try_cast("decimal(38,18)")
+    return F.when(value.rlike(_NUMBER) & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
 

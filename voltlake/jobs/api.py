@@ -146,7 +146,7 @@ def ingest_api_nested_records(
     flattened; pages after the first empty page are ignored."""
     lake = Lake(spark, new_workspace(spark, "api-nested"))
     pages = _pages(spark, data_dir, NUMBERED_OBJECT)
-    good = ap.good_pages(pages)
+    good = ap.good_pages(pages, finished_only=False)
     _quarantine(lake, good)
     _report_failed(lake, pages)
     rows = nested_rows(good)
@@ -156,7 +156,9 @@ def ingest_api_nested_records(
 def nested_rows(good: DataFrame) -> DataFrame:
     """Forecast records of the pages up to each request's first empty page."""
     v = js.parse_payload(F.col("payload"))
-    empty = F.coalesce(F.size(F.try_variant_get(v, "$.data", "array<variant>")), F.lit(0)) == 0
+    # A page without a readable payload doesn't end the request; an empty list does.
+    data = F.try_variant_get(v, "$.data", "array<variant>")
+    empty = data.isNotNull() & (F.size(data) == 0)
     first_empty = good.filter(empty).groupBy("request_id").agg(F.min("page_no").alias("first_empty"))
     kept = good.join(first_empty, "request_id", "left").filter(
         F.col("first_empty").isNull() | (F.col("page_no") <= F.col("first_empty"))

@@ -79,9 +79,9 @@ def extend_vault(df: DataFrame, column: str, vault: DataFrame) -> DataFrame:
 def tokenize(df: DataFrame, column: str, vault: DataFrame) -> DataFrame:
     """Replace the column by its vault token (the vault must already hold
     every value); column order is kept."""
-    tokens = vault.filter(F.col("column_name") == column).select(
-        F.col("raw_value").alias("__raw"), F.col("token").alias("__token")
-    )
+    # Two loads at once may both have added a value; the least token counts.
+    known = vault.filter(F.col("column_name") == column).groupBy(F.col("raw_value").alias("__raw"))
+    tokens = known.agg(F.min("token").alias("__token"))
     joined = df.join(tokens, df[column] == tokens["__raw"], "left")
     return joined.select(*[F.col("__token").alias(c) if c == column else F.col(c) for c in df.columns])
 

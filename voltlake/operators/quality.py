@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PHONE_PATTERN = r"^\(\d{3}\) \d{3}-\d{4}$"
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]+$"
-TAX_ID_PATTERN = r"^\d{3}-\d{2}-\d{4}$"
+PHONE_PATTERN = r"^\(\d{3}\) \d{3}-\d{4}\z"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]+\z"
+TAX_ID_PATTERN = r"^\d{3}-\d{2}-\d{4}\z"
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,8 @@ def _value(spec: RuntimeValue, run_date: date) -> Column:
     if spec.source == "days_ahead":
         return F.date_format(F.date_add(base, spec.offset_days), spec.date_format)
     if spec.source == "yesterday":
-        return F.date_format(F.date_add(base, spec.offset_days - 1), spec.date_format)
+        # An offset is counted from today; without one it is a day back.
+        return F.date_format(F.date_add(base, spec.offset_days or -1), spec.date_format)
     return F.lit(None).cast("string")
 
 

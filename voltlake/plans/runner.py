@@ -25,6 +25,10 @@ class RunFailed(Exception):
     """A run that stopped before publishing."""
 
 
+class EmptyExtract(RunFailed):
+    """The source had nothing to load."""
+
+
 @dataclass
 class RunResult:
     object_id: str
@@ -36,6 +40,7 @@ class RunResult:
     previous_mark: str | None = None
     new_mark: str | None = None
     error: str | None = None
+    failure: Exception | None = None
 
 
 def mark_text(ts: object) -> str | None:
@@ -128,7 +133,7 @@ def run_to_bronze(
         staged = lake.stage(rows, run_id, mark_column, max_records_per_file=max_records_per_file)
         result.rows_extracted = staged.rows
         if staged.rows == 0:
-            raise RunFailed("row_count_gt_zero failed: the extract has no rows")
+            raise EmptyExtract("row_count_gt_zero failed: the extract has no rows")
         if checks is not None:
             blocking = checks(lake.spark.read.parquet(staged.path))
             if blocking:
@@ -170,14 +175,18 @@ def run_to_bronze(
         result.target_path = final
         result.new_mark = new_mark
     except Exception as exc:
-        result.error = str(exc)
+        result.error, result.failure = str(exc), exc
         lake.append_event(source, run_id, "FAILED", start, end=datetime.now(timezone.utc), error_message=str(exc))
     return result
 
 
 def published_rows(lake: Lake, result: RunResult, empty_like: DataFrame) -> DataFrame:
-    """What a run published, read back from its bronze folder; an empty frame
-    of the same schema when the run failed."""
+    """What a run published, read back from its bronze folder.
+
+    An extract without rows gives an empty frame of the same schema; any
+    other failure is raised."""
+    if result.failure is not None and not isinstance(result.failure, EmptyExtract):
+        raise result.failure
     if result.status == "SUCCESS" and result.target_path:
         return lake.spark.read.schema(empty_like.schema).parquet(result.target_path)
     return lake.spark.createDataFrame([], empty_like.schema)

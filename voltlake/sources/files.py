@@ -55,8 +55,9 @@ def xml_records(raw_lines: DataFrame, row_tag: str, file_type: str = "xml") -> D
         F.first("modified_at").alias("modified_at"),
     )
     text = F.concat_ws("\n", F.transform("__lines", lambda x: x["line"]))
-    element = F.regexp_extract(text, rf"(?s)(<{row_tag}(\s[^>]*)?(/>|>.*?</{row_tag}>))", 1)
-    return grouped.select(element.alias("record_xml"), *provenance()).filter(F.col("record_xml") != "")
+    pattern = rf"(?s)<{row_tag}(?:\s[^>]*?)?(?:/>|>.*?</{row_tag}>)"
+    elements = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return grouped.select(F.explode(elements).alias("record_xml"), *provenance())
 
 
 def _leaves(dtype: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
@@ -70,15 +71,17 @@ def _leaves(dtype: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str
     return out
 
 
-def xml_record_schema(records: DataFrame, row_tag: str, sample_size: int = 50) -> T.StructType | None:
-    """Element schema found from a sample of records (one small string wraps
-    the sample; the inference runs in Spark). Values stay text, as landed,
-    so codes keep their leading zeros."""
-    sample = [r["record_xml"] for r in records.select("record_xml").limit(sample_size).collect()]
-    if not sample:
+def xml_record_schema(records: DataFrame, row_tag: str) -> T.StructType | None:
+    """Element schema found from all records. Each is reduced to its shape by
+    putting one letter for every value, and only distinct shapes reach the
+    driver. Values stay text, as landed, so codes keep their leading zeros."""
+    attributes = F.regexp_replace("record_xml", r"""=\s*("[^"]*"|'[^']*')""", '="v"')
+    shape = F.regexp_replace(attributes, r">[^<>]*[^<>\s][^<>]*<", ">v<")
+    shapes = sorted(r["shape"] for r in records.select(shape.alias("shape")).distinct().collect())
+    if not shapes:
         return None
     spark = records.sparkSession
-    wrapped = "<rows>" + "".join(sample) + "</rows>"
+    wrapped = "<rows>" + "".join(shapes) + "</rows>"
     ddl = spark.range(1).select(F.schema_of_xml(F.lit(wrapped), {"inferSchema": "false"}).alias("s")).first()["s"]
     probe = spark.range(1).select(F.from_xml(F.lit(wrapped), ddl).alias("x"))
     element = probe.schema["x"].dataType[row_tag].dataType

@@ -48,10 +48,6 @@ def to_long(col: Column) -> Column:
     return F.when(value.rlike(_NUMBER) & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
-
-
-
-
 def to_boolean(col: Column) -> Column:
     """Boolean from text: true/false, yes/no, y/n, 1/0 (any case)."""
     value = F.lower(_text(col))

@@ -14,7 +14,7 @@ from voltlake.functions.text import strip_ws
 from voltlake.jobs import DEFAULT_RUN_ID, DEFAULT_RUN_TS
 from voltlake.operators import api_pages as ap
 from voltlake.operators import json_shape as js
-from voltlake.operators.requests import RuntimeValue, render_requests, resolve_runtime_values
+from voltlake.operators.requests import RuntimeValue, render_requests, resolve_runtime_values, typed_parameters
 from voltlake.plans.runner import published_rows, run_to_bronze, source_identity
 from voltlake.session import new_workspace
 from voltlake.sinks.bronze import Lake, with_lineage
@@ -454,3 +454,37 @@ SELECT request_id, max(object_id) AS object_id, count(*) AS pages,
        coalesce(bool_or(coalesce(last_attempt > first_fatal, false) OR n_attempts > 4), false) AS policy_breach
 FROM p GROUP BY request_id
 """
+
+
+# Parameters of the typed forecast request. Dates stay text in their format.
+TYPED_VALUES = [
+    RuntimeValue("latitude", "parameter_set_value", "val_lat", required=True, kind="float"),
+    RuntimeValue("longitude", "parameter_set_value", "val_lon", required=True, kind="float"),
+    RuntimeValue("station", "parameter_set_value", "id_station"),
+    RuntimeValue("forecast_days", "static", "16", kind="integer"),
+    RuntimeValue("include_current", "static", " Yes ", kind="boolean"),
+    RuntimeValue("start_date", "current_date", kind="date"),
+    RuntimeValue("end_date", "current_date", offset_days=15, date_format="MM/dd/yyyy", kind="date"),
+    RuntimeValue("previous_day", "yesterday", kind="date"),
+    RuntimeValue("archive_day", "yesterday", offset_days=-3, kind="date"),
+]
+
+
+def render_typed_requests(spark: SparkSession, data_dir: str, run_date: date = date(2026, 6, 30)) -> DataFrame:
+    """The request parameters of every station in their declared types."""
+    rows = typed_parameters(read_table(spark, data_dir, "station_sets"), TYPED_VALUES, run_date)
+    return rows.select("set_name", "row_no", *[v.name for v in TYPED_VALUES], "status")
+
+
+RENDER_TYPED_REQUESTS_SQL = """
+WITH s AS (
+  SELECT set_name, row_no, nullif(regexp_replace(id_station, '^\\s+|\\s+$', '', 'g'), '') AS station,
+         TRY_CAST(trim(val_lat) AS DOUBLE) AS lat, TRY_CAST(trim(val_lon) AS DOUBLE) AS lon FROM station_sets
+), v AS (
+  SELECT *, CASE WHEN isfinite(lat) THEN lat END AS latitude, CASE WHEN isfinite(lon) THEN lon END AS longitude FROM s
+)
+SELECT set_name, row_no, latitude, longitude, station, 16::BIGINT AS forecast_days, true AS include_current,
+       '2026-06-30' AS start_date, '07/15/2026' AS end_date, '2026-06-29' AS previous_day, '2026-06-27' AS archive_day,
+       CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'failed' ELSE 'ready' END AS status
+FROM v
+"""

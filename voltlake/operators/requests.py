@@ -11,6 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions.casts import to_boolean, to_double, to_long
+from voltlake.functions.text import strip_ws
+
 
 @dataclass(frozen=True)
 class RuntimeValue:
@@ -20,16 +23,18 @@ class RuntimeValue:
     ``static`` (``value`` is the text), ``current_date``, ``days_ahead``
     (``offset_days`` after the run date), ``yesterday`` or
     ``pagination_counter`` (left to the fetch loop). Dates use
-    ``date_format``; anything unknown falls back to ``default``.
+    ``date_format``; anything unknown falls back to ``default``. ``kind``
+    is the type for typed parameters: string, float, integer, boolean or date.
     """
 
     name: str
     source: str
     value: str | None = None
-    offset_days: int = 0
+    offset_days: int | None = None
     date_format: str = "yyyy-MM-dd"
     default: str | None = None
     required: bool = False
+    kind: str = "string"
 
 
 def _value(spec: RuntimeValue, run_date: date) -> Column:
@@ -38,13 +43,11 @@ def _value(spec: RuntimeValue, run_date: date) -> Column:
     if spec.source == "static":
         return F.lit(spec.value)
     base = F.lit(run_date)
-    if spec.source == "current_date":
-        return F.date_format(F.date_add(base, spec.offset_days), spec.date_format)
-    if spec.source == "days_ahead":
-        return F.date_format(F.date_add(base, spec.offset_days), spec.date_format)
+    if spec.source in ("current_date", "days_ahead"):
+        return F.date_format(F.date_add(base, spec.offset_days or 0), spec.date_format)
     if spec.source == "yesterday":
         # An offset is counted from today; without one it is a day back.
-        return F.date_format(F.date_add(base, spec.offset_days or -1), spec.date_format)
+        return F.date_format(F.date_add(base, -1 if spec.offset_days is None else spec.offset_days), spec.date_format)
     return F.lit(None).cast("string")
 
 
@@ -63,6 +66,27 @@ def resolve_runtime_values(contexts: DataFrame, values: Sequence[RuntimeValue],
     return out.withColumn("runtime_ok", ok)
 
 
+def typed_parameters(contexts: DataFrame, values: Sequence[RuntimeValue], run_date: date) -> DataFrame:
+    """``contexts`` with a column for each value in its declared type, and ``status``.
+
+    Text is trimmed, and empty text is null. A value that doesn't fit its type
+    is null, but for booleans, which are then false. ``status`` is 'failed' if
+    a required value is null or infinite, else 'ready'.
+    """
+    casts = {"float": to_double, "integer": to_long, "boolean": lambda c: F.coalesce(to_boolean(c) & (F.lower(strip_ws(c)) != "t"), F.lit(False))}
+    typed, ok = {}, F.lit(True)
+    for spec in values:
+        raw = strip_ws(_value(spec, run_date))
+        text = F.coalesce(F.when(raw != "", raw), F.lit(spec.default))
+        value = casts.get(spec.kind, lambda c: c)(text)
+        if spec.kind == "float":
+            value = F.when(F.abs(value) != float("inf"), value)
+        typed[spec.name] = value
+        if spec.required:
+            ok = ok & value.isNotNull()
+    return contexts.select("*", *[v.alias(n) for n, v in typed.items()], F.when(ok, "ready").otherwise("failed").alias("status"))
+
+
 def render_url(endpoint: str, query: Sequence[tuple[str, str]]) -> Column:
     """The endpoint and query template with every ``{name}`` replaced by
     the context's ``runtime_<name>`` value."""

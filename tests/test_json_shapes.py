@@ -53,5 +53,17 @@ def test_records_skip_non_objects_and_flatten_unmodeled_fields(spark):
 def test_leaf_types_from_the_schema_pass(spark):
     docs = [('{"a": 1, "b": {"c": "x"}, "n": null}',), ('{"a": "two", "b": {"c": "y"}, "l": [1]}',)]
     df = spark.createDataFrame(docs, "t string").select(F.try_parse_json("t").alias("record"))
-    leaves = {".".join(leaf.path): leaf.json_type for leaf in js.discover_leaves(df, "record", [])[()]}
+    leaves = {".".join(leaf.path): leaf.json_type for leaf in js.discover_leaves(df, "record")}
     assert leaves == {"a": "mixed", "b.c": "string", "l": "array", "n": "null"}
+
+
+def test_field_that_is_an_object_in_some_records_keeps_all_leaves(spark):
+    # Made-up records: "a" is an object, text or a number; "fooBar" and "foo_bar" share a column name.
+    texts = ['{"a": {"b": 1, "c": {"d": "x"}}}', '{"a": "plain", "fooBar": "1"}', '{"a": {"c": 5}, "foo_bar": "2"}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.parse_json("t").alias("record"))
+    leaves = js.discover_leaves(df, "record")
+    assert {".".join(leaf.path): leaf.json_type for leaf in leaves} == {
+        "a": "string", "a.b": "number", "a.c": "number", "a.c.d": "string", "fooBar": "string", "foo_bar": "string"}
+    rows = df.select(*[v.alias(n) for n, v in js.flat_columns(F.col("record"), leaves).items()]).collect()
+    assert [r.a for r in rows] == [None, "plain", None] and [r.a_c for r in rows] == [None, None, "5"]
+    assert [r.foo_bar for r in rows] == [None, "1", "2"]

@@ -4,7 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import types as T
 
+from voltlake.jobs.files import customer_drop_rows
 from voltlake.session import new_workspace
+from voltlake.sinks.bronze import Lake, SourceIdentity
 from voltlake.streaming import pipelines as sp
 
 EVENTS = T.StructType(
@@ -61,3 +63,21 @@ def test_dedup_stream_lands_each_key_once_across_restarts(spark):
     sp.start_dedup_stream(sp.landed_stream(spark, landing, spark.createDataFrame([], schema).schema, 1), ["row_id"], target,
                           checkpoint).awaitTermination()
     assert sorted((r.row_id, r.v) for r in spark.read.parquet(target).select("row_id", "v").collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_file_spread_over_batches_keeps_all_rows(spark):
+    # Made-up file whose header line arrives in the second of three batches.
+    root = new_workspace(spark, "test-file-stream")
+    lake, source = Lake(spark, f"{root}/lake"), SourceIdentity("drop", "files", "file", "drop", "full")
+    schema = "file_id long, file_path string, file_name string, file_type string, line_no int, line string, file_size long, modified_at timestamp"
+    stream_schema = spark.createDataFrame([], schema).schema
+    lines = ["customer_id,region_code", "c1,north", "c2,south", "c3,east"]
+    for wave in ([1], [0, 2], [3]):
+        rows = [(7, "/in/a.csv", "a.csv", "csv", i + 1, lines[i], 50, datetime(2026, 1, 1)) for i in wave]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = sp.landed_stream(spark, f"{root}/landing", stream_schema)
+        sp.start_file_stream(stream, lake, source, customer_drop_rows, f"{root}/checkpoint", "made-up-").awaitTermination()
+    landed = spark.read.parquet(f"{lake.root}/bronze")
+    assert sorted((r.customer_id, r.region_code) for r in landed.collect()) == [("c1", "north"), ("c2", "south"), ("c3", "east")]
+    counts = spark.read.parquet(lake.state("run_events")).filter("status = 'SUCCESS'").select("rows_written").collect()
+    assert sorted(r[0] for r in counts) == [0, 1, 2]

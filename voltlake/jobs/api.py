@@ -3,7 +3,6 @@ retry audits, schema discovery, and request planning from parameter sets."""
 
 from __future__ import annotations
 
-import json
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,51 +40,12 @@ def _text(record: Column, path: str) -> Column:
     return F.try_variant_get(record, path, "string")
 
 
-def document_order(samples: list[str], record_key: str) -> dict[tuple[str, ...], int]:
-    """Leaf paths in the order they appear in a few sample payloads (used
-    only to order columns; the values all come from Spark)."""
-    order: dict[tuple[str, ...], int] = {}
-
-    def visit(obj: object, prefix: tuple[str, ...]) -> None:
-        if isinstance(obj, dict):
-            for key, value in obj.items():
-                visit(value, prefix + (key,))
-        elif prefix and prefix not in order:
-            order[prefix] = len(order)
-
-    for text in samples:
-        try:
-            doc = json.loads(text)
-        except (TypeError, ValueError):
-            continue
-        items = doc.get(record_key) if isinstance(doc, dict) else None
-        for item in items if isinstance(items, list) else [items]:
-            if isinstance(item, dict):
-                visit(item, ())
-    return order
-
-
-def _flatten(records: DataFrame, declared: list[tuple[str, Column]], sample_pages: DataFrame, record_key: str,
-             expected: list[str] = ()) -> list[Column]:
+def _flatten(records: DataFrame, declared: list[tuple[str, Column]], expected: list[str]) -> list[Column]:
     """Declared columns, then every other leaf as text under its flattened
-    name (declared names win, then the first key; lists dropped).
-    ``expected`` flattened names are always present, null when absent."""
-    leaves = js.discover_leaves(records, "record", []).get((), [])
-    samples = [r["payload"] for r in sample_pages.select("payload").limit(3).collect()]
-    order = document_order(samples, record_key)
-    leaves = sorted(leaves, key=lambda leaf: (order.get(leaf.path, len(order)), leaf.path))
-    taken = {name for name, _ in declared}
-    cols = [expr.alias(name) for name, expr in declared]
-    for leaf in leaves:
-        if leaf.json_type == "array":
-            continue
-        name = js.flat_name(leaf.path)
-        if name in taken:
-            continue
-        taken.add(name)
-        cols.append(js.leaf_value(F.col("record"), leaf.path, "string").alias(name))
-    cols += [F.lit(None).cast("string").alias(n) for n in expected if n not in taken]
-    return cols
+    name. ``expected`` names come first and are null when absent."""
+    flat = js.flat_columns(F.col("record"), js.discover_leaves(records, "record"), expected)
+    names = {name for name, _ in declared}
+    return [value.alias(name) for name, value in declared] + [value.alias(name) for name, value in flat.items() if name not in names]
 
 
 def _land(spark: SparkSession, data_dir: str, object_id: str, rows: DataFrame, lake: Lake, run_id: str, run_ts: datetime) -> DataFrame:
@@ -136,7 +96,7 @@ def offset_records(good: DataFrame) -> DataFrame:
         ("mw", F.try_variant_get(r, "$.mw", "double")),
         ("is_verified", F.try_variant_get(r, "$.is_verified", "boolean")),
     ]
-    return records.select(*_flatten(records, declared, good, "items", OFFSET_EXTRA))
+    return records.select(*_flatten(records, declared, OFFSET_EXTRA))
 
 
 def ingest_api_nested_records(
@@ -173,7 +133,7 @@ def nested_rows(good: DataFrame) -> DataFrame:
         ("local_resource_zone", _text(r, "$.localResourceZone")),
         ("load_mw", F.try_variant_get(r, "$.load", "double")),
     ]
-    return records.select(*_flatten(records, declared, kept, "data", NUMBERED_EXTRA))
+    return records.select(*_flatten(records, declared, NUMBERED_EXTRA))
 
 
 # Hourly and daily variables requested from the forecast API, in request order.
@@ -301,11 +261,11 @@ def discover_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         records = js.materialize(
             js.explode_records(subset.withColumn("v", js.parse_payload(F.col("payload"))), "v", path, ["object_id"])
         )
-        leaves = js.discover_leaves(records, "record", []).get((), [])
+        leaves = js.discover_leaves(records, "record")
         if not leaves:
             continue
         counts = records.agg(
-            *[F.count_if(js.leaf_value(F.col("record"), leaf.path, "string").isNotNull()).alias(f"c{i}") for i, leaf in enumerate(leaves)]
+            *[F.count_if(js.leaf_value(F.col("record"), leaf).isNotNull()).alias(f"c{i}") for i, leaf in enumerate(leaves)]
         )
         rows = F.array(
             *[

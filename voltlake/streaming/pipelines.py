@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -127,8 +127,32 @@ def stream_run_id(batch_id: int, query_id: str) -> str:
     return f"stream{query_id[:8]}-batch{batch_id:08d}"
 
 
+def complete_files(lake: Lake, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's lines with the header line of every file, wherever it arrived.
+
+    A file's lines may be spread over several batches. Header lines are kept
+    in a table of the lake, and lines that come before their file's header
+    wait in another until it arrives. Both hold a folder for each batch, and
+    only earlier batches are looked up, so a replayed batch gives the same rows.
+    """
+    kept, waiting = lake.state("file_headers"), lake.state("waiting_lines")
+    stored = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+
+    def earlier(path: str) -> DataFrame:
+        return batch.sparkSession.read.schema(stored).parquet(path).filter(F.col("batch_id") < batch_id).drop("batch_id")
+
+    heads, body = batch.filter("line_no = 1"), batch.filter("line_no > 1")
+    folder_sink(kept)(heads, batch_id)
+    known = earlier(kept)
+    headed = known.select("file_id").union(heads.select("file_id")).distinct()
+    folder_sink(waiting)(body.join(headed, "file_id", "left_anti").select(*batch.columns), batch_id)
+    released = earlier(waiting).join(heads.select("file_id").distinct(), "file_id", "left_semi")
+    again = known.join(heads.select("file_id"), "file_id", "left_anti").join(body.select("file_id").distinct(), "file_id", "left_semi")
+    return batch.unionByName(released).unionByName(again)
+
+
 def file_batches_sink(lake: Lake, source: SourceIdentity, shape, query_tag: str):
-    """A foreachBatch function that lands each micro-batch of whole files as
+    """A foreachBatch function that lands each micro-batch of file lines as
     one bronze run with its own ledger events."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -137,11 +161,12 @@ def file_batches_sink(lake: Lake, source: SourceIdentity, shape, query_tag: str)
         # The folder date comes from the batch's files, so a replayed batch
         # lands in the same folder and overwrites it.
         landed_at = batch.agg(F.max("modified_at").alias("t")).first()["t"] or run_ts
-        shaped = with_lineage(shape(batch), source, run_id, run_ts)
+        shaped = with_lineage(shape(complete_files(lake, batch, batch_id)), source, run_id, run_ts)
         folder = run_folder(lake.root, source, run_id, landed_at.astimezone(timezone.utc))
         lake.append_event(source, run_id, "RUNNING", run_ts)
-        shaped.write.mode("overwrite").option("compression", "snappy").parquet(folder)
-        rows = lake.spark.read.parquet(folder).count()
+        written = Observation(run_id)
+        shaped.observe(written, F.count("*").alias("rows")).write.mode("overwrite").option("compression", "snappy").parquet(folder)
+        rows = written.get["rows"]
         lake.append_event(
             source, run_id, "SUCCESS", run_ts, end=datetime.now(timezone.utc), rows_extracted=rows, rows_written=rows, target_path=folder
         )

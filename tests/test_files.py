@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from voltlake.jobs.files import CUSTOMER_DROP_COLUMNS
-from voltlake.sources.files import files_as_lines, xml_records, xml_rows
+from voltlake.sources.files import files_as_lines, xml_document_records, xml_records, xml_rows
 from voltlake.sources.landed import delimited_rows
 
 
@@ -60,3 +60,13 @@ def test_files_without_a_header_get_positional_names(spark, landing):
     assert rows.columns[:3] == ["0", "1", "2"]
     got = sorted((r["0"], r["1"]) for r in rows.collect())
     assert got == [("Customer Name ", None), ("Cy", 9)]
+
+
+def test_whole_xml_documents_keep_complete_records(spark):
+    # Made-up document with a commented-out record, CDATA and a record that breaks off.
+    content = ('<Rows><Row id="01"><Name>a &amp; b</Name></Row><!-- <Row id="02"/> -->\n<Row id="03">'
+               "<Name><![CDATA[x <!-- y --> z]]></Name></Row><Row id='04'><Na")
+    files = spark.createDataFrame([("/in/a.xml", "a.xml", 9, None, content), ("/in/b.xml", "b.xml", 0, None, None)],
+                                  "file_path string, file_name string, file_size long, modified_at timestamp, content string")
+    rows = xml_rows(xml_document_records(files, "Row"), "Row").collect()
+    assert [(r.id, r.name) for r in rows] == [("01", "a & b"), ("03", "x <!-- y --> z")]

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+from voltlake.plans.database import between_marks
 from voltlake.plans.increments import committed_mark, load_increment, published_runs
 from voltlake.session import new_workspace
 from voltlake.sinks.bronze import Lake, SourceIdentity
@@ -32,3 +33,12 @@ def test_runs_continue_from_the_last_committed_mark(spark):
     assert run(5, 3).rows_written == 1
     assert committed_mark(lake, "meters")[1] == at(3)
     assert sorted(r.n for r in spark.read.parquet(*published_runs(lake, "meters")).collect()) == [1, 2, 2, 3]
+
+
+def test_rows_that_arrive_during_a_read_are_left_to_the_next_run(spark):
+    path = new_workspace(spark, "marks-test")
+    spark.createDataFrame([(h, at(h)) for h in (1, 2, 3, 4)], "n int, loaded timestamp").write.parquet(path)
+    rows = between_marks(spark.read.parquet(path), "loaded", at(1), at(3))
+    assert sorted(r.n for r in rows.collect()) == [2, 3]
+    pushed = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(loaded" in pushed and "LessThanOrEqual(loaded" in pushed

@@ -471,3 +471,14 @@ def pii_exposure(columns: DataFrame, resolved: DataFrame, storages: DataFrame) -
         ).alias("exposure"),
     )
     return rows.filter(F.col("exposure").isNotNull()).distinct()
+
+
+def load_plan(columns: DataFrame, objects: DataFrame) -> DataFrame:
+    """The columns that each database object publishes, with type and mask: the hybrid schema and the
+    policy of the declared column in use ('none' if it has none)."""
+    declared = _best_per_match(columns).filter(F.col("origin") == "declared")
+    masks = declared.select("object_id", "match_name", F.lower(blank_to_null(F.col("mask_policy"))).alias("mask_policy"))
+    hybrid = schema_policies(columns, objects).filter(F.col("mode") == "hybrid")
+    return hybrid.join(masks, ["object_id", "match_name"], "left").select(
+        "object_id", "match_name", "column_name", "data_type", F.coalesce("mask_policy", F.lit("none")).alias("mask_policy")
+    )

@@ -60,6 +60,14 @@ def xml_records(raw_lines: DataFrame, row_tag: str, file_type: str = "xml") -> D
     return grouped.select(F.explode(elements).alias("record_xml"), *provenance())
 
 
+def xml_document_records(files: DataFrame, row_tag: str) -> DataFrame:
+    """One text per ``<row_tag>`` element of landed XML files held whole in ``content``, with provenance."""
+    pattern = rf"(?s)<{row_tag}(?:\s[^>]*?)?(?:/>|>.*?</{row_tag}>)"
+    without_comments = F.regexp_replace("content", r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->", "$1")
+    elements = F.regexp_extract_all(without_comments, F.lit(pattern), F.lit(0))
+    return files.select(F.explode(elements).alias("record_xml"), *provenance())
+
+
 def _leaves(dtype: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
     out: list[tuple[str, ...]] = []
     for field in dtype.fields:

@@ -34,6 +34,15 @@ def test_sources_meet_their_targets(docs, rows):
     assert Counter((r.id, r.taken) for r in again) == Counter((r.id, r.taken) for r in got)
 
 
+def test_small_sources_stay_beside_large_ones(spark):
+    large = spark.range(4).select("id", F.lit("large").alias("source"), F.repeat(F.lit("word "), 1_000_000).alias("text"))
+    small = spark.range(4, 16).select("id", F.concat(F.lit("small"), "id").alias("source"), F.lit("two words").alias("text"))
+    taken = words_taken(large.union(small).withColumn("row_no", F.col("id")))
+    got = taken.groupBy("source_size", "target").agg(F.min("taken").alias("least"), F.sum("taken").alias("words"), F.count("*").alias("n")).collect()
+    assert {(r.source_size, r.target, r.least, r.words, r.n) for r in got if r.source_size == 2} == {(2, 6.0, 6, 72, 12)}
+    assert [r.words for r in got if r.source_size > 2] == [4_000_024 - 72]
+
+
 def test_every_stretch_of_the_schedule_has_the_mix(docs):
     pieces = mix_sources(picked(docs)).filter("slot is not null").collect()
     slots = {r.slot: (r.source, r.target) for r in pieces}

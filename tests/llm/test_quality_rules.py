@@ -36,6 +36,26 @@ def test_junk_goes_and_prose_stays(spark):
     assert {r.doc_id for r in keep_good(df).collect()} == set(range(200))
 
 
+def test_junk_goes_from_small_groups_and_from_groups_with_much_of_it(spark):
+    from tests.llm.made_texts import random, sentence
+
+    rng = random.Random(2)
+
+    def prose(first, n, lang, source):
+        return [(first + i, sentence(rng, 120), lang, source) for i in range(n)]
+
+    def junk(first, n, lang, source):
+        # Made-up junk: a symbol after every word.
+        return [(first + i, sentence(rng, 120).replace(" ", " $$ "), lang, source) for i in range(n)]
+
+    good = prose(0, 400, "en", "large") + prose(1000, 2, "en", "small") + prose(2000, 120, "en", "mixed")
+    # A language that joins its words.
+    good += [(3000 + i, " ".join(a + b + c for a, b, c in zip(*[iter(sentence(rng, 360).split())] * 3, strict=False)), "fi", "s") for i in range(3)]
+    bad = junk(5000, 1, "en", "small") + junk(6000, 80, "en", "mixed") + junk(7000, 1, "de", "s") + junk(8000, 1, None, None)
+    df = spark.createDataFrame(good + bad, "doc_id bigint, text string, lang string, source string")
+    assert {r.doc_id for r in keep_good(df).collect()} == {g[0] for g in good}
+
+
 def test_kept_rows_have_all_columns(docs, no_docs):
     kept = keep_good(docs)
     assert kept.schema == docs.schema

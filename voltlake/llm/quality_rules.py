@@ -2,8 +2,10 @@
 
 Text signals are counted for every document. For each language and source a
 mergeable quantile sketch of every signal gives the group's usual spread, and
-a document that lies far outside it is rejected. Two fixed rules hold
-everywhere: too few words, and mostly repeated word windows.
+a document that lies far outside it is rejected. Junk can be the usual in a
+group that is small or holds much of it, so the language's and the whole
+collection's spread bound such groups too. Two fixed rules hold everywhere: too
+few words, and mostly repeated word windows.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SIGNALS = {
     "word_length": 1.0,
 }
 TWO_SIDED = {"word_length"}
+# Signals that differ by language and script, so that languages aren't compared by them.
+BY_LANGUAGE = {"word_length"}
+# Groups of fewer documents don't have limits of their own alone.
+FEW = 100
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int, int]:
@@ -80,24 +86,56 @@ def base_failed(prefix: str = "") -> Column:
     return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
 
 
+def usual_ranges(sketches: DataFrame, keys: list[str], spread: float) -> DataFrame:
+    """``keys``, the number of documents ``n``, and the range of every signal.
+
+    A range lies ``reach`` outside the quartiles: ``spread`` interquartile
+    ranges, or the signal's smallest distance.
+    """
+    ranges = []
+    for name, slack in SIGNALS.items():
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        reach = F.greatest(spread * (high - low), F.lit(slack))
+        least = low - reach if name in TWO_SIDED else F.lit(0.0)
+        ranges.append(F.struct(least.alias("min"), (high + reach).alias("max"), reach.alias("reach")).alias(name))
+    return sketches.select(*keys, F.kll_sketch_get_n_double(next(iter(SIGNALS))).alias("n"), *ranges)
+
+
+def narrowed(n: Column, own: Column, wider: Column) -> Column:
+    """The range ``own``, cut to ``wider`` if it rests on few documents or ends far outside."""
+    far = (own["max"] > wider["max"] + wider["reach"]) | (own["min"] < wider["min"] - wider["reach"])
+    both = F.struct(
+        F.greatest(own["min"], wider["min"]).alias("min"),
+        F.least(own["max"], wider["max"]).alias("max"),
+        F.least(own["reach"], wider["reach"]).alias("reach"),
+    )
+    return F.when((n < FEW) | far, both).otherwise(own)
+
+
 def group_limits(counts: DataFrame, lang: str, source: str, spread: float = 3.0, prefix: str = "") -> DataFrame:
     """One row for each language and source: the range that every signal may take.
 
-    Each limit lies ``spread`` interquartile ranges outside the quartiles.
     Sketches are built where the rows are and merged, so that a group of any
-    size sends a few kilobytes from each task.
+    size sends a few kilobytes from each task. Merged further, they give the
+    ranges of each language and of all documents, which bound the groups.
     """
     usable = counts.filter(~base_failed(prefix))
     sketches = usable.groupBy(F.col(lang).alias("limit_lang"), F.col(source).alias("limit_source")).agg(
         *[F.kll_sketch_agg_double(signal(s, prefix), F.lit(SKETCH_K)).alias(s) for s in SIGNALS]
     )
-    limits = []
-    for name, slack in SIGNALS.items():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(spread * (high - low), F.lit(slack))
-        limits.append((high + reach).alias(f"{name}_max"))
-        limits.append((low - reach if name in TWO_SIDED else F.lit(0.0)).alias(f"{name}_min"))
-    return sketches.select("limit_lang", "limit_source", *limits)
+    sketches = saved(sketches, "quality-sketches")
+    merged = [F.kll_merge_agg_double(s, F.lit(SKETCH_K)).alias(s) for s in SIGNALS]
+    languages = saved(sketches.groupBy(F.col("limit_lang").alias("lang")).agg(*merged), "quality-languages")
+    # Grouped by a constant, no documents give no sketch instead of an empty one.
+    everything = usual_ranges(languages.groupBy(F.lit(0).alias("all")).agg(*merged), [], spread).alias("a")
+    by_language = usual_ranges(languages, ["lang"], spread).alias("l").crossJoin(everything)
+    by_language = by_language.select(
+        "lang", *[F.col(f"l.{s}") if s in BY_LANGUAGE else narrowed(F.col("l.n"), F.col(f"l.{s}"), F.col(f"a.{s}")).alias(s) for s in SIGNALS]
+    )
+    groups = usual_ranges(sketches, ["limit_lang", "limit_source"], spread).alias("g")
+    joined = groups.join(by_language.alias("l"), F.col("limit_lang").eqNullSafe(F.col("lang")))
+    ranges = joined.select("limit_lang", "limit_source", *[narrowed(F.col("g.n"), F.col(f"g.{s}"), F.col(f"l.{s}")).alias(s) for s in SIGNALS])
+    return ranges.select("limit_lang", "limit_source", *[F.col(f"{s}.{end}").alias(f"{s}_{end}") for s in SIGNALS for end in ("max", "min")])
 
 
 def judge(counts: DataFrame, limits: DataFrame, lang: str, source: str, prefix: str = "", verdict: str = "kept") -> DataFrame:

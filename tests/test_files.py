@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from voltlake.jobs.files import CUSTOMER_DROP_COLUMNS
-from voltlake.sources.files import files_as_lines, xml_document_records, xml_records, xml_rows
+from voltlake.sources.files import files_as_lines, xml_document_records, xml_records, xml_rows, xml_shapes
 from voltlake.sources.landed import delimited_rows
 
 
@@ -70,3 +70,10 @@ def test_whole_xml_documents_keep_complete_records(spark):
                                   "file_path string, file_name string, file_size long, modified_at timestamp, content string")
     rows = xml_rows(xml_document_records(files, "Row"), "Row").collect()
     assert [(r.id, r.name) for r in rows] == [("01", "a & b"), ("03", "x <!-- y --> z")]
+
+
+def test_texts_in_cdata_do_not_make_shapes(spark):
+    remarks = [(f'<Row id="{i}"><Remark><![CDATA[a < {i} & <b>]]></Remark></Row>',) for i in range(20)]
+    records = spark.createDataFrame(remarks, "record_xml string")
+    assert [r["shape"] for r in xml_shapes(records).collect()] == ['<Row id="v"><Remark>v</Remark></Row>']
+    assert {(r["id"], r["remark"]) for r in xml_rows(records, "Row").collect()} == {(str(i), f"a < {i} & <b>") for i in range(20)}

@@ -79,13 +79,18 @@ def _leaves(dtype: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str
     return out
 
 
-def xml_record_schema(records: DataFrame, row_tag: str) -> T.StructType | None:
-    """Element schema found from all records. Each is reduced to its shape by
-    putting one letter for every value, and only distinct shapes reach the
-    driver. Values stay text, as landed, so codes keep their leading zeros."""
-    attributes = F.regexp_replace("record_xml", r"""=\s*("[^"]*"|'[^']*')""", '="v"')
+def xml_shapes(records: DataFrame) -> DataFrame:
+    """The distinct element structures of XML records, with one letter for every value."""
+    texts = F.regexp_replace("record_xml", r"(?s)<!\[CDATA\[.*?\]\]>", "v")
+    attributes = F.regexp_replace(texts, r"""=\s*("[^"]*"|'[^']*')""", '="v"')
     shape = F.regexp_replace(attributes, r">[^<>]*[^<>\s][^<>]*<", ">v<")
-    shapes = sorted(r["shape"] for r in records.select(shape.alias("shape")).distinct().collect())
+    return records.select(shape.alias("shape")).distinct()
+
+
+def xml_record_schema(records: DataFrame, row_tag: str) -> T.StructType | None:
+    """Element schema found from all records, of which only the distinct shapes
+    reach the driver. Values stay text, as landed, so codes keep their leading zeros."""
+    shapes = sorted(r["shape"] for r in xml_shapes(records).collect())
     if not shapes:
         return None
     spark = records.sparkSession

@@ -54,6 +54,14 @@ def test_every_stretch_of_the_schedule_has_the_mix(docs):
             assert abs(n / tenth - target / total) < 0.02
 
 
+def test_mixed_documents_come_in_mixed_order(spark):
+    rows = spark.range(1200).select(F.col("id").alias("doc_id"), F.floor(F.col("id") / 400).cast("string").alias("source"), F.lit("one two three four").alias("text"))
+    order = [r.source for r in apply_mix(rows).collect()]
+    for start in range(0, 1200, 120):
+        share = Counter(order[start : start + 120])
+        assert all(abs(share[s] / 120 - w / 6) < 0.1 for s, w in (("0", 1), ("1", 2), ("2", 3)))
+
+
 def test_mixed_documents_hold_the_words_taken(docs, no_docs):
     mixed = apply_mix(docs)
     assert mixed.schema == docs.schema

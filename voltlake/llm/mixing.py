@@ -154,17 +154,19 @@ def first_words(texts: pd.Series, words: pd.Series) -> pd.Series:
 
 
 def apply_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", length: str = "n_chars") -> DataFrame:
-    """The documents of the mix: a row for each pass that takes a document.
+    """The documents of the mix in the schedule's order: a row for each pass that takes a document.
 
+    A document stands where the schedule takes its first words, so that every
+    stretch of the output has the wanted proportions.
     A pass that ends inside a document takes its first words only; its length
     column, if there is one, then holds the new number of characters.
     """
     copy, row = numbered(docs, "mix-rows")
     rows = copy.select(F.col(key).alias("id"), F.col(row).alias("row_no"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
-    taken = mix_sources(rows).filter("words > 0").groupBy("row_no", "size", "pass").agg(F.sum("words").alias("words"))
-    taken = taken.select(F.struct("row_no", "size", "words").alias("mix_part"))
+    taken = mix_sources(rows).filter("words > 0").groupBy("row_no", "size", "pass").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+    taken = taken.select(F.struct("row_no", "size", "words", "slot", "pass").alias("mix_part"))
     part = "mix_part"
-    joined = copy.join(taken, F.col(row) == F.col(f"{part}.row_no"))
+    joined = copy.join(taken, F.col(row) == F.col(f"{part}.row_no")).orderBy(f"{part}.slot", f"{part}.row_no", f"{part}.pass")
     cut = F.col(f"{part}.words") < F.col(f"{part}.size")
     changed = {text: F.when(cut, first_words(F.col(text), F.col(f"{part}.words"))).otherwise(F.col(text))}
     mixed = joined.withColumns(changed)

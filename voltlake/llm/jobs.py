@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import byte_bpe, exact_dedup, mixing, personal_data, quality_rules, repeated_passages, secret_ledger, simhash_dedup, toxicity
-from voltlake.llm.shared import read_documents
+from voltlake.llm import byte_bpe, exact_dedup, line_runs, mixing, personal_data, quality_rules, repeated_passages, secret_ledger, simhash_dedup, toxicity
+from voltlake.llm.shared import numbered, read_documents
 from voltlake.llm.spans import count_kind, only, written
 from voltlake.session import new_workspace
 
@@ -22,7 +22,8 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def text_rows(docs: DataFrame, *more: str) -> DataFrame:
     """Id, row number and text of every document, as the deduplicating operators take them."""
-    return docs.select(F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row_no"), *more, "text")
+    rows, row = numbered(docs, "document-rows")
+    return rows.select(F.col("doc_id").alias("id"), F.col(row).alias("row_no"), *more, "text")
 
 
 def spans_report(found: DataFrame, kinds: list[str]) -> DataFrame:
@@ -91,3 +92,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_documents(docs, model).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
     )
+
+
+def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document are shared with many others, and a digest of the text without them."""
+    rest = line_runs.drop_common_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

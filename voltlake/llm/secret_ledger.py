@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.llm.shared import free_name, spread_join
 from voltlake.llm.spans import SPANS, Rule, find_spans, sort_spans
 
 # Secrets by kind: assignments of quoted or bare values to telling names,
@@ -60,10 +61,14 @@ def scan_new_blobs(versions: DataFrame, ledger: str, rule_version: str = RULE_VE
 
 
 def secrets_by_version(versions: DataFrame, ledger: str, rule_version: str = RULE_VERSION, rules: tuple[Rule, ...] = RULES + EXTRA_RULES) -> DataFrame:
-    """Every row of ``versions`` (any columns and ``content``) with the spans of its secrets in place of its content."""
+    """Every row of ``versions`` (any columns and ``content``) with the spans of its secrets in place of its content.
+
+    A column that is already called ``spans`` is replaced.
+    """
     scan_new_blobs(versions, ledger, rule_version, rules)
     # Two scans at once may both add a blob; their findings are equal.
     findings = read_ledger(versions, ledger).filter((F.col("rule_version") == rule_version) & (F.size("spans") > 0)).dropDuplicates(["blob"])
-    addressed = versions.withColumn("blob", blob_id(F.col("content"))).drop("content")
-    joined = addressed.join(findings.select("blob", "spans"), "blob", "left")
-    return joined.withColumn("spans", sort_spans(F.coalesce("spans", F.array().cast(SPANS))))
+    blob, others = free_name(versions, "blob"), [c for c in versions.columns if c not in ("content", "spans")]
+    addressed = versions.select(*others, blob_id(F.col("content")).alias(blob))
+    joined = spread_join(addressed, findings.select(F.col("blob").alias(blob), "spans"), [blob], others or [blob], "left")
+    return joined.select(*others, sort_spans(F.coalesce("spans", F.array().cast(SPANS))).alias("spans"))

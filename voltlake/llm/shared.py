@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,10 @@ from voltlake.session import new_workspace
 
 # ASCII white space; every other character belongs to a word.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# Bits of a row number that count the rows of one file; the higher ones number the files.
+ROW_BITS = 40
+# Parts that the rows of a frequent key are dealt to.
+SPREAD = 16
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -35,13 +39,39 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` is a table of files as read, without any step after that."""
+    return df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation"
+
+
 def numbered(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-    """A saved copy of ``df`` with a unique row number, and that column's name.
+    """``df`` with a number that names each row for good, and that column's name.
+
+    The number is made of the row's file and its place there, so it stays the
+    same however often and in whatever splits the files are read. Identical
+    rows and rows with a null or repeated id stay distinct. Only a ``df`` that
+    isn't a stored table is written first.
+    """
+    table = df if is_stored(df) else saved(df, purpose)
+    row, file, number = (free_name(df, name) for name in ("row_no", "stored_file", "file_no"))
+    place = table.metadataColumn("_metadata")
+    # One row for each file. The driver holds the list of files anyway to plan the scan.
+    files = table.select(place["file_path"].alias(file)).distinct().withColumn(number, F.row_number().over(Window.orderBy(file)))
+    located = table.select("*", place["file_path"].alias(file), place["row_index"].alias(row))
+    joined = located.join(F.broadcast(files), file)
+    return joined.withColumn(row, F.shiftleft(F.col(number).cast("bigint"), ROW_BITS) + F.col(row)).select(*df.columns, row), row
+
+
+def spread_join(many: DataFrame, few: DataFrame, keys: list[str], by: list[str], how: str = "inner") -> DataFrame:
+    """Join ``many`` rows of a key to its one row in ``few`` without gathering a frequent key in one task.
 
-    Identical rows and rows with a null or repeated id stay distinct.
+    The rows of ``many`` are dealt to SPREAD parts by the columns ``by``, and
+    every row of ``few`` goes to each part.
     """
-    row = free_name(df, "row_no")
-    return saved(df.withColumn(row, F.monotonically_increasing_id()), purpose), row
+    part = free_name(many, "part")
+    dealt = many.withColumn(part, F.pmod(F.xxhash64(*by), F.lit(SPREAD)))
+    repeated = few.withColumn(part, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
+    return dealt.join(repeated, [*keys, part], how).drop(part)
 
 
 def map_texts(

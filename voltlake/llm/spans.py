@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Places are code points, ends exclusive; "kind_no" keeps the order of kinds.
 SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -23,24 +24,56 @@ class Rule:
     hint: str | None = None
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body names it, also inside functions of arrays."""
+    return F.transform(F.array(value), body)[0]
+
+
+def totals_before(numbers: Column) -> Column:
+    """The sum of all earlier elements for each element, by way of the totals of blocks.
+
+    A list that grows step by step would be copied at each step, so that texts
+    with many matches would take quadratic time.
+    """
+    zero = F.lit(0)
+
+    def total(part: Column) -> Column:
+        return F.aggregate(part, zero, lambda a, b: a + b)
+
+    def from_blocks(all_: Column, starts: Column) -> Column:
+        def before(_: Column, i: Column) -> Column:
+            inside = F.pmod(i, F.lit(BLOCK))
+            return F.get(starts, F.floor(i / BLOCK).cast("int")) + total(F.slice(all_, i - inside + 1, inside))
+
+        return F.transform(all_, before)
+
+    def with_all(all_: Column) -> Column:
+        block_totals = F.transform(F.sequence(zero, F.floor(F.size(all_) / BLOCK).cast("int")), lambda b: total(F.slice(all_, b * BLOCK + 1, F.lit(BLOCK))))
+        starts = let(block_totals, lambda totals: F.transform(totals, lambda _, b: total(F.slice(totals, F.lit(1), b))))
+        return let(starts, lambda s: from_blocks(all_, s))
+
+    return let(numbers, with_all)
+
+
 def matches_with_places(text: Column, pattern: str) -> Column:
     """All leftmost, non-overlapping matches: array of (start, end, value).
 
     The pieces between the matches have known lengths, so their running sum
     gives every match's place.
     """
-    between = F.transform(F.split(text, pattern, -1), F.length)
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(between.alias("gap"), values.alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + item["gap"]
-        end = start + F.coalesce(F.length(item["value"]), F.lit(0))
-        match = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(item["value"].isNull(), state["found"]).otherwise(F.array_append(state["found"], match)).alias("found"))
+    def placed(found: Column) -> Column:
+        steps = F.zip_with(found["gaps"], found["values"], lambda gap, value: gap + F.coalesce(F.length(value), F.lit(0)))
+
+        def match(value: Column, i: Column, before: Column) -> Column:
+            start = F.get(before, i) + F.get(found["gaps"], i)
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+        return let(totals_before(steps), lambda before: F.transform(found["values"], lambda value, i: match(value, i, before)))
 
-    return F.aggregate(steps, empty, step, lambda state: state["found"])
+    return let(F.struct(gaps.alias("gaps"), values.alias("values")), placed)
 
 
 def rule_spans(text: Column, rule: Rule, kind_no: int) -> Column:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from voltlake.jobs import api
+from voltlake.operators.api_pages import failed_requests, good_pages
 
 
 def _pages(data_root, folder):
@@ -116,3 +117,14 @@ def test_station_requests(spark, data_root):
             assert r.url.endswith("start_date=2026-07-01&end_date=2026-07-16")
         else:
             assert r.url is None
+
+
+def test_a_failed_page_drops_its_request(spark):
+    """Made-up attempts: a first page that never came, one that came on the second try, and a late failure."""
+    pages = [(1, 1, 1, 500), (1, 2, 1, 200), (2, 1, 1, 503), (2, 1, 2, 200), (2, 2, 1, 200), (3, 1, 1, 200), (3, 2, 1, 404)]
+    fields = "request_id bigint, page_no int, attempt int, http_status int, page_id bigint, object_id string, request_url string"
+    rows = [(*p, i, "o", f"http://made.up/{p[0]}?page={p[1]}") for i, p in enumerate(pages)]
+    more = {"payload": "{}", "param_set_name": None, "param_set_path": None, "requested_at": None}
+    df = spark.createDataFrame(rows, fields).selectExpr("*", *[f"{'null' if v is None else repr(v)} AS {c}" for c, v in more.items()])
+    assert sorted((r.request_id, r.page_no) for r in good_pages(df).collect()) == [(2, 1), (2, 2)]
+    assert sorted(map(tuple, failed_requests(df).select("request_id", "last_status").collect())) == [(1, 500), (3, 404)]

@@ -1,13 +1,13 @@
 """The bronze run protocol: publish order, failures and marks."""
 
-import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from voltlake.plans.increments import committed_mark, published_runs
 from voltlake.plans.runner import run_to_bronze
 from voltlake.session import new_workspace
-from voltlake.sinks.bronze import COMMIT_SCHEMA, EVENT_SCHEMA, Lake, SourceIdentity, with_lineage
+from voltlake.sinks.bronze import EVENT_SCHEMA, MANIFEST_SCHEMA, Lake, SourceIdentity, with_lineage
 from voltlake.sinks.history import write_partitioned
 
 SOURCE = SourceIdentity("obj_a", "sys", "database", "thing", "incremental")
@@ -23,7 +23,7 @@ def test_success_publishes_and_commits_the_mark(spark):
     assert "/object=thing/ingest_year=2026/ingest_month=07/ingest_day=01/run_id=r1/" in result.target_path
     events = lake.read_state("run_events", EVENT_SCHEMA).orderBy("event_id").select("status").collect()
     assert [e.status for e in events] == ["RUNNING", "SUCCESS"]
-    assert lake.read_state("watermark_commits", COMMIT_SCHEMA).count() == 1
+    assert committed_mark(lake, "obj_a")[0] == result.new_mark
     assert spark.read.parquet(result.target_path).count() == 2
     sidecar = spark.read.json(result.target_path + "_manifest").first()
     assert sidecar.rows_written == 2 and sidecar.run_id == "r1"
@@ -34,7 +34,7 @@ def test_empty_extract_fails_without_publishing_or_committing(spark):
     rows = spark.createDataFrame([], "id int, t timestamp")
     result = run_to_bronze(lake, SOURCE, rows, "r2", TS, mark_column="t", previous_mark="2026-01-01T00:00:00Z")
     assert result.status == "FAILED" and result.target_path is None
-    assert lake.read_state("watermark_commits", COMMIT_SCHEMA).count() == 0
+    assert committed_mark(lake, "obj_a") is None
     assert [e.status for e in lake.read_state("run_events", EVENT_SCHEMA).collect()].count("FAILED") == 1
 
 
@@ -44,7 +44,8 @@ def test_blocking_check_stops_before_publish(spark):
     result = run_to_bronze(lake, SOURCE, rows, "r3", TS,
                            checks=lambda staged: ["rowid_unique"] if staged.groupBy("id").count().filter("count > 1").count() else [])
     assert result.status == "FAILED" and "rowid_unique" in result.error
-    assert not os.path.exists(lake.root.replace("file:", "") + "/bronze")
+    assert published_runs(lake, "obj_a") == []
+    assert lake.read_state("manifests", MANIFEST_SCHEMA).count() == 0
 
 
 def test_dynamic_overwrite_replaces_only_touched_partitions(spark):

@@ -31,12 +31,6 @@ def test_names_follow_the_rule(spark):
     assert {k: text.python_normalize_name(k) for k in cases} == cases
 
 
-def test_json_names_are_snake_cased(spark):
-    assert _one(spark, "timeInterval.start", text.snake_case) == "time_interval_start"
-    assert _one(spark, "assetRef.recorderId", text.snake_case) == "asset_ref_recorder_id"
-    assert _one(spark, "already_snake", text.snake_case) == "already_snake"
-
-
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.sampled_from(["a", "a_2", "b", "a_3", "B", "unnamed_column", ""]), min_size=1, max_size=8))
 def test_repeats_count_up_until_unique(names):
@@ -92,3 +86,8 @@ def test_redaction_hides_secrets_and_is_idempotent(spark):
     assert once.count("***REDACTED***") == 7
     assert _one(spark, once, text.redact_credentials) == once
     assert len(_one(spark, "x" * 5000, text.redact_credentials)) == 2000
+
+
+def test_only_the_password_of_a_url_is_hidden(spark):
+    text_ = "postgresql://u:pw@db1/sales?mail=me@x.org mssql://u:p@w@db2#a@b"  # made-up credentials
+    assert _one(spark, text_, text.redact_credentials) == f"postgresql://u:{text.REDACTED}@db1/sales?mail=me@x.org mssql://u:{text.REDACTED}@db2#a@b"

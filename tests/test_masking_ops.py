@@ -48,3 +48,22 @@ def test_masked_output_passes_its_own_checks(spark, data_root):
     assert all(v == 0 for (check, _), v in got.items() if check == "mask_shape")
     for column in ("name", "addr1", "email", "tax_id", "customerid"):
         assert got[("no_raw_sensitive_in_target", column)] == 0
+
+
+def test_two_loads_at_once_give_a_value_one_token(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "customerid string")
+    empty = spark.createDataFrame([], m.VAULT_SCHEMA_STRUCT)
+    first, second = (sorted(m.extend_vault(rows, "customerid", empty, "made-up key").collect()) for _ in range(2))
+    assert first == second and len({r.token for r in first}) == 2
+    assert first != sorted(m.extend_vault(rows, "customerid", empty, "another key").collect())
+    old = spark.createDataFrame([("customerid", "a", "tok_old")], m.VAULT_SCHEMA_STRUCT)
+    assert [r.raw_value for r in m.extend_vault(rows, "customerid", old, "made-up key").collect()] == ["b"]
+
+
+def test_empty_text_is_no_leak(spark, data_root):
+    # Made-up customers without a phone number; a short one stays hidden too.
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "customer_master.parquet")).withColumn("phone", F.lit(""))
+    lake = Lake(spark, new_workspace(spark, "test-empty-text"))
+    masked = masking.masked_customers(lake, raw, "pepper")
+    vault = spark.read.schema(m.VAULT_SCHEMA_STRUCT).parquet(lake.state("token_vault"))
+    assert masking.masking_results(raw, masked, vault).agg(F.sum("failed_rows")).first()[0] == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ HASH_COLUMNS = ("email", "tax_id")
 PARTIAL_COLUMNS = ("phone", "account_number")
 TOKEN_COLUMNS = ("customerid",)
 DEFAULT_SALT = "voltlake-salt"
+# Set a secret of your own; a value keeps the token that the vault already holds for it.
+TOKEN_KEY = os.environ.get("VOLTLAKE_TOKEN_KEY", "voltlake-token-key")
 
 
 def mask_redact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +82,14 @@ def vault_lake(spark: SparkSession) -> Lake:
     return Lake(spark, f"{shared_root(spark)}/voltlake/vault")
 
 
-def tokenize_with_vault(lake: Lake, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def tokenize_with_vault(lake: Lake, df: DataFrame, columns: tuple[str, ...], key: str = TOKEN_KEY) -> DataFrame:
     """Tokenize the columns, first appending tokens for new values to the
     lake's vault table; the data then joins the written vault, so every
     value maps to exactly one token even if tasks are retried."""
     vault_path = lake.state("token_vault")
     for column in columns:
         vault = lake.read_state("token_vault", m.VAULT_SCHEMA_STRUCT)
-        m.extend_vault(df, column, vault).write.mode("append").parquet(vault_path)
+        m.extend_vault(df, column, vault, key).write.mode("append").parquet(vault_path)
     vault = lake.spark.read.schema(m.VAULT_SCHEMA_STRUCT).parquet(vault_path)
     for column in columns:
         df = m.tokenize(df, column, vault)
@@ -126,7 +129,7 @@ def masking_results(raw: DataFrame, masked: DataFrame, vault: DataFrame) -> Data
 
     Partial masks and tokens are compared with their own raw row, found by
     the raw (customerid, load_tstz) through the vault; copies of a raw row
-    are identical, so one copy per key is kept.
+    are identical, so one copy per key is kept. Empty text has nothing to hide.
     """
     tokens = vault.filter(F.col("column_name") == "customerid").select(
         F.col("token").alias("customerid"), F.col("raw_value").alias("__raw_id")
@@ -156,7 +159,7 @@ def masking_results(raw: DataFrame, masked: DataFrame, vault: DataFrame) -> Data
     leaks = []
     for c in REDACT_COLUMNS + HASH_COLUMNS + PARTIAL_COLUMNS + TOKEN_COLUMNS:
         raw_values = raw.select(F.col(c).alias("__v")).filter(F.col("__v").isNotNull()).distinct()
-        hits = masked.select(F.col(c).alias("__v")).filter(F.col("__v").isNotNull()).join(raw_values, "__v", "left_semi")
+        hits = masked.select(F.col(c).alias("__v")).filter(F.col("__v") != "").join(raw_values, "__v", "left_semi")
         failed = hits.agg(F.count(F.lit(1)).alias("failed_rows"))
         leaks.append(q.label(failed, "no_raw_sensitive_in_target", CUSTOMERS, c))
     return q.union_all([shape] + leaks)

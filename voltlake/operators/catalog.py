@@ -224,14 +224,14 @@ def schema_drift(columns: DataFrame) -> DataFrame:
     ).filter(F.col("change").isNotNull())
 
 
-def resolve(objects_raw: DataFrame, systems_raw: DataFrame, columns: DataFrame) -> DataFrame:
-    """Run settings of every enabled object (enabled true or null).
+def resolve(objects_raw: DataFrame, systems_raw: DataFrame, columns: DataFrame, with_disabled: bool = False) -> DataFrame:
+    """Run settings of every enabled object (enabled true or null), or of all objects.
 
     Values fall back from the object's current row to its source system's
     current row to a constant; text is trimmed and empty text is missing. An
     unsupported load strategy keeps the row and sets ``error``.
     """
-    objects = catalog_objects(objects_raw).filter(F.coalesce(F.col("enabled"), F.lit(True)))
+    objects = catalog_objects(objects_raw).filter(F.coalesce(F.col("enabled"), F.lit(True)) | F.lit(with_disabled))
     systems = catalog_systems(systems_raw).select(
         strip_ws(F.col("source_system")).alias("__sys"),
         blank_to_null(F.col("source_type")).alias("sys_source_type"),

@@ -58,10 +58,16 @@ def apply_masks(df: DataFrame, redact_cols: Sequence[str] = (), hash_cols: Seque
     return df.withColumns(changes)
 
 
-def extend_vault(df: DataFrame, column: str, vault: DataFrame) -> DataFrame:
+def keyed_token(value: Column, column: str, key: str) -> Column:
+    """The token of a value: a digest that only holders of ``key`` can compute."""
+    inner = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(column), value), 256)
+    return F.concat(F.lit(TOKEN_PREFIX), F.substring(F.sha2(F.concat(F.lit(key), inner), 256), 1, 32))
+
+
+def extend_vault(df: DataFrame, column: str, vault: DataFrame, key: str) -> DataFrame:
     """New vault rows for the column's distinct non-null values that have no
-    token yet. Tokens are random, so they reveal nothing about the value and
-    never equal a raw value."""
+    token yet. A new token depends on the value and the secret key alone, so
+    that two loads at once give a value the same one."""
     known = vault.filter(F.col("column_name") == column).select("raw_value")
     fresh = (
         df.select(F.col(column).alias("raw_value"))
@@ -72,14 +78,14 @@ def extend_vault(df: DataFrame, column: str, vault: DataFrame) -> DataFrame:
     return fresh.select(
         F.lit(column).alias("column_name"),
         "raw_value",
-        F.concat(F.lit(TOKEN_PREFIX), F.regexp_replace(F.expr("uuid()"), "-", "")).alias("token"),
+        keyed_token(F.col("raw_value"), column, key).alias("token"),
     )
 
 
 def tokenize(df: DataFrame, column: str, vault: DataFrame) -> DataFrame:
     """Replace the column by its vault token (the vault must already hold
     every value); column order is kept."""
-    # Two loads at once may both have added a value; the least token counts.
+    # Two loads at once may both have added a value, with one token.
     known = vault.filter(F.col("column_name") == column).groupBy(F.col("raw_value").alias("__raw"))
     tokens = known.agg(F.min("token").alias("__token"))
     joined = df.join(tokens, df[column] == tokens["__raw"], "left")

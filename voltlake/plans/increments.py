@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.incremental import incremental_filter
+from voltlake.operators.ledger import current_runs
 from voltlake.operators.watermarks import current_marks, mark_as_timestamp
 from voltlake.plans.runner import RunResult, run_to_bronze
-from voltlake.sinks.bronze import COMMIT_SCHEMA, EVENT_SCHEMA, Lake, SourceIdentity, with_lineage
+from voltlake.sinks.bronze import EVENT_SCHEMA, Lake, SourceIdentity, with_lineage
 
 FIRST_MARK = datetime(1900, 1, 1, tzinfo=timezone.utc)
 
 
+def successful_runs(lake: Lake, object_id: str) -> DataFrame:
+    """The object's runs whose last word in the ledger is SUCCESS."""
+    events = lake.read_state("run_events", EVENT_SCHEMA).filter(F.col("object_id") == object_id)
+    return current_runs(events).filter(F.col("status") == "SUCCESS")
+
+
 def committed_mark(lake: Lake, object_id: str) -> tuple[str, datetime] | None:
-    """The mark that the object's last successful run committed to the lake, as text and as UTC time."""
-    commits = lake.read_state("watermark_commits", COMMIT_SCHEMA).filter(F.col("object_id") == object_id)
+    """The mark of the object's last successful run with one, as text and as UTC time."""
+    commits = successful_runs(lake, object_id).filter("watermark_value is not null").withColumnRenamed("end_time_utc", "committed_at_utc")
     row = current_marks(commits).select("watermark_value", mark_as_timestamp(F.col("watermark_value")).alias("time")).first()
     return (row[0], row[1].astimezone(timezone.utc)) if row and row[1] else None
 
@@ -45,5 +52,4 @@ def load_increment(
 
 def published_runs(lake: Lake, object_id: str) -> list[str]:
     """Folders of the object's successful runs, one for each run."""
-    events = lake.read_state("run_events", EVENT_SCHEMA).filter((F.col("object_id") == object_id) & (F.col("status") == "SUCCESS"))
-    return sorted(r[0] for r in events.select("target_path").distinct().collect())
+    return sorted(r[0] for r in successful_runs(lake, object_id).select("target_path").collect())

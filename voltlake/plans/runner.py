@@ -1,10 +1,10 @@
-"""One bronze run: audit, stage, check, publish, manifest, commit.
+"""One bronze run: audit, write, check, publish.
 
-The order of side effects is fixed: RUNNING event; staged write (with the
-row count and new mark observed during the write); checks; publish (move the
-staged folder to the run folder); manifest; SUCCESS event carrying the new
-mark; mark commit. Any failure appends a FAILED event with a redacted
-message and leaves the committed mark unchanged.
+The order of side effects is fixed: RUNNING event; data in the run's folder
+(with the row count and new mark observed during the write); checks; manifest;
+SUCCESS event. That one event publishes the rows and commits the new mark, so the
+two can't disagree. Any failure appends a FAILED event with a redacted message,
+which also takes back a SUCCESS event whose append reported an error.
 """
 
 from __future__ import annotations
@@ -130,26 +130,25 @@ def run_to_bronze(
     lake.append_event(source, run_id, "RUNNING", start)
     result = RunResult(source.object_id, run_id, "FAILED", previous_mark=previous_mark)
     try:
-        staged = lake.stage(rows, run_id, mark_column, max_records_per_file=max_records_per_file)
-        result.rows_extracted = staged.rows
-        if staged.rows == 0:
+        final = run_folder(lake.root, source, run_id, run_ts)
+        written = lake.write_run(rows, final, mark_column, max_records_per_file=max_records_per_file)
+        result.rows_extracted = written.rows
+        if written.rows == 0:
             raise EmptyExtract("row_count_gt_zero failed: the extract has no rows")
         if checks is not None:
-            blocking = checks(lake.spark.read.parquet(staged.path))
+            blocking = checks(lake.spark.read.parquet(final))
             if blocking:
                 raise RunFailed("blocking checks failed: " + ",".join(blocking))
-        final = run_folder(lake.root, source, run_id, run_ts)
-        lake.move(staged.path, final)
         files = lake.list_files(final)
-        mark = staged.mark
+        mark = written.mark
         if mark_floor is not None and mark is not None:
             mark = max(mark.astimezone(timezone.utc), mark_floor.astimezone(timezone.utc))
         new_mark = mark_text(mark) if mark_column else None
         lake.append_manifest(
             source,
             run_id,
-            staged.rows,
-            staged.rows,
+            written.rows,
+            written.rows,
             files,
             masking_policy_applied=masking_applied,
             schema_mode=schema_mode,
@@ -163,15 +162,13 @@ def run_to_bronze(
             "SUCCESS",
             start,
             end=datetime.now(timezone.utc),
-            rows_extracted=staged.rows,
-            rows_written=staged.rows,
+            rows_extracted=written.rows,
+            rows_written=written.rows,
             target_path=final,
             watermark_value=new_mark,
         )
-        if new_mark is not None:
-            lake.commit_mark(source.object_id, new_mark, run_id)
         result.status = "SUCCESS"
-        result.rows_written = staged.rows
+        result.rows_written = written.rows
         result.target_path = final
         result.new_mark = new_mark
     except Exception as exc:

@@ -1,14 +1,12 @@
-"""Bronze sink: staged Parquet writes, publishing, manifests, ledger events
-and mark commits.
-
-A run reads its source once. While the staged Parquet is written, an
-``Observation`` collects the row count (and the new high-water mark when
-there is one) on the executors, so checks need no second pass. Only when the
-checks pass is the staged folder moved to the run's bronze folder; then the
-manifest row, the terminal ledger event and finally the mark commit are
-appended. A crash at any point leaves either an unpublished staging folder
-(ignored by readers, which trust the ledger) or a published run without a
-SUCCESS event (also ignored), never a half-visible run.
+"""Bronze sink: Parquet runs, manifests and ledger events.
+
+A run writes its Parquet files straight into its bronze folder. While they are
+written, an ``Observation`` collects the row count (and the new high-water mark
+when there is one) on the executors, so checks need no second pass. The run
+becomes visible with its SUCCESS event, which carries the mark too. Readers take
+run folders and marks from the ledger alone, so a run that broke off before that
+event is ignored whole, and nothing has to be renamed, which on an object store
+would copy all data.
 """
 
 from __future__ import annotations
@@ -46,15 +44,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("object_id", T.StringType()),
-        T.StructField("watermark_value", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("committed_at_utc", T.TimestampType()),
-    ]
-)
-
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -159,15 +148,15 @@ def run_folder(root: str, source: SourceIdentity, run_id: str, run_ts: datetime)
 
 
 @dataclass
-class StagedRun:
+class WrittenRun:
     path: str
     rows: int
     mark: object | None
 
 
 class Lake:
-    """A bronze root plus its state tables (ledger events, manifests, mark
-    commits, quarantine and the token vault), all plain Parquet tables."""
+    """A bronze root plus its state tables (ledger events, manifests,
+    quarantine and the token vault), all plain Parquet tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -180,9 +169,6 @@ class Lake:
     def state(self, name: str) -> str:
         return f"{self.root}/_state/{name}"
 
-    def staging(self, run_id: str) -> str:
-        return f"{self.root}/_staging/run_id={run_id}"
-
     # -- filesystem ----------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -190,14 +176,6 @@ class Lake:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, hadoop_path
 
-    def move(self, src: str, dst: str) -> None:
-        """Publish a staged folder. Parent folders are created first."""
-        fs, source = self._fs_path(src)
-        _, target = self._fs_path(dst.rstrip("/"))
-        fs.mkdirs(target.getParent())
-        if not fs.rename(source, target):
-            raise OSError(f"could not publish {src} to {dst}")
-
     def list_files(self, path: str) -> list[str]:
         fs, folder = self._fs_path(path)
         if not fs.exists(folder):
@@ -209,14 +187,13 @@ class Lake:
         )
 
     # -- data ----------------------------------------------------------
-    def stage(self, df: DataFrame, run_id: str, mark_column: str | None = None, max_records_per_file: int = 5_000_000) -> StagedRun:
-        """Write the run's rows to its staging folder as snappy Parquet,
-        observing the row count and the mark column's maximum on the way."""
-        obs = Observation(f"stage_{run_id.replace('-', '_')}_{uuid.uuid4().hex[:6]}")
+    def write_run(self, df: DataFrame, path: str, mark_column: str | None = None, max_records_per_file: int = 5_000_000) -> WrittenRun:
+        """Write a run's rows to its folder as snappy Parquet, observing the
+        row count and the mark column's maximum on the way."""
+        obs = Observation(f"run_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if mark_column:
             metrics.append(F.max(F.col(mark_column)).alias("mark"))
-        path = self.staging(run_id)
         (
             df.observe(obs, *metrics)
             .write.mode("errorifexists")
@@ -225,7 +202,7 @@ class Lake:
             .parquet(path)
         )
         got = obs.get
-        return StagedRun(path=path, rows=int(got.get("rows", 0) or 0), mark=got.get("mark"))
+        return WrittenRun(path=path, rows=int(got.get("rows", 0) or 0), mark=got.get("mark"))
 
     # -- state tables --------------------------------------------------
     def _append(self, name: str, rows: list[tuple], schema: T.StructType) -> None:
@@ -319,6 +296,3 @@ class Lake:
         self._append_df("manifests", manifest)
         if run_path:
             manifest.coalesce(1).write.mode("overwrite").json(run_path.rstrip("/") + "/_manifest")
-
-    def commit_mark(self, object_id: str, value: str, run_id: str) -> None:
-        self._append("watermark_commits", [(object_id, value, run_id, datetime.now(timezone.utc))], COMMIT_SCHEMA)

@@ -51,5 +51,5 @@ def load_increment(
 
 
 def published_runs(lake: Lake, object_id: str) -> list[str]:
-    """Folders of the object's successful runs, one for each run."""
-    return sorted(r[0] for r in successful_runs(lake, object_id).select("target_path").collect())
+    """Folders that hold the object's successful runs; merged runs share one."""
+    return sorted(r[0] for r in successful_runs(lake, object_id).select("target_path").distinct().collect())

@@ -139,12 +139,20 @@ def bronze_run_path(
     )
 
 
+def object_folder(root: str, source: SourceIdentity) -> str:
+    """The folder that holds all runs of one object."""
+    return f"{root.rstrip('/')}/{ZONE}/source_type={source.source_type}/source_system={source.source_system}/object={source.object_name}"
+
+
 def run_folder(root: str, source: SourceIdentity, run_id: str, run_ts: datetime) -> str:
     ts = run_ts.astimezone(timezone.utc)
-    return (
-        f"{root.rstrip('/')}/{ZONE}/source_type={source.source_type}/source_system={source.source_system}"
-        f"/object={source.object_name}/ingest_year={ts:%Y}/ingest_month={ts:%m}/ingest_day={ts:%d}/run_id={run_id}/"
-    )
+    return f"{object_folder(root, source)}/ingest_year={ts:%Y}/ingest_month={ts:%m}/ingest_day={ts:%d}/run_id={run_id}/"
+
+
+def state_rows(df: DataFrame, schema: T.StructType, source: SourceIdentity, **values: Column) -> DataFrame:
+    """One row of a state table for each row of ``df``: ``values`` first, then the source's own settings, else null."""
+    known = {name: F.lit(value) for name, value in vars(source).items()} | values
+    return df.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
 
 
 @dataclass
@@ -206,9 +214,10 @@ class Lake:
 
     # -- state tables --------------------------------------------------
     def _append(self, name: str, rows: list[tuple], schema: T.StructType) -> None:
-        self._append_df(name, self.spark.createDataFrame(rows, schema))
+        self.append_rows(name, self.spark.createDataFrame(rows, schema))
 
-    def _append_df(self, name: str, df: DataFrame) -> None:
+    def append_rows(self, name: str, df: DataFrame) -> None:
+        """Append to a state table in one file, so that all rows appear at once or not at all."""
         with self._append_lock:
             df.coalesce(1).write.mode("append").parquet(self.state(name))
 
@@ -250,7 +259,7 @@ class Lake:
         df = self.spark.createDataFrame(rows, EVENT_SCHEMA).withColumn(
             "error_message", redact_credentials(F.col("error_message"))
         )
-        self._append_df("run_events", df)
+        self.append_rows("run_events", df)
 
     def append_manifest(
         self,
@@ -293,6 +302,6 @@ class Lake:
             truncated,
         )
         manifest = self.spark.createDataFrame([row], MANIFEST_SCHEMA)
-        self._append_df("manifests", manifest)
+        self.append_rows("manifests", manifest)
         if run_path:
             manifest.coalesce(1).write.mode("overwrite").json(run_path.rstrip("/") + "/_manifest")

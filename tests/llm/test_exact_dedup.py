@@ -34,12 +34,18 @@ def test_groups_equal_a_plain_grouping(docs, rows):
         assert sum(r.kept for r in got) == len(expected)
 
 
-def test_colliding_keys_are_told_apart_by_bytes(docs, rows, monkeypatch):
+def test_colliding_keys_are_told_apart_by_bytes():
     import pyarrow as pa
 
-    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4], "key": [7, 7, 7, 8], "n_bytes": [1] * 4, "plain": [b"a", b"b", b"a", b"a"]})
-    digests = next(chain_texts(iter([batch])))["text_sha256"].to_pylist()
-    assert digests[0] == digests[2] == digests[3] != digests[1]
+    made = {"owner": [0] * 5, "key": [7, 7, 7, 8, 8], "pages": [1] * 5, "id": [1, 2, 3, 4, None], "row_no": [1, 2, 3, 4, 5], "n_points": [1] * 5}
+    whole = pa.RecordBatch.from_pydict(made | {"plain": [b"a", b"b", b"a", b"a", b"a"]})
+    for batches in ([whole], [whole[:2], whole[2:4], whole[4:]]):  # chains may cross batches
+        rows = pa.Table.from_batches(chain_texts(iter(batches))).to_pylist()
+        assert {r["row_no"]: (r["keep_id"], r["group_size"], r["leads"]) for r in rows} == {
+            1: (1, 2, True), 2: (2, 1, True), 3: (1, 2, False), 4: (4, 2, True), 5: (4, 2, False)
+        }
+        digests = {r["row_no"]: r["text_sha256"] for r in rows}
+        assert digests[1] == digests[3] == digests[4] != digests[2]
 
 
 def test_directory_doubles_only_where_needed():

@@ -5,9 +5,10 @@ directory maps the leading bits of a text's 64-bit key to a bucket; a bucket
 that would hold too many bytes is split by one more bit, and the directory
 doubles where the bucket already used all of its bits. Each bucket belongs to
 one owner task, which reads its rows in key order, chains texts whose keys
-collide and tells them apart by comparing bytes. A bucket that no further bit
-can split, because its rows share one key, is spread over overflow pages with
-an owner each.
+collide and tells them apart by comparing bytes. The chains are the groups of
+equal texts. A bucket that no further bit can split, because its rows share one
+key, is spread over overflow pages with an owner each; only their chains are
+merged afterwards.
 """
 
 from __future__ import annotations
@@ -22,12 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltlake.llm.shared import WHITE_SPACE, map_texts, numbered
-from voltlake.session import new_workspace
+from voltlake.llm.shared import WHITE_SPACE, map_texts, numbered, saved, spread_join
 
-BUCKET_BYTES = 16 << 20
-# Leading key bits that the directory can use at most.
-MAX_DEPTH = 16
+BUCKET_BYTES = 32 << 20
+# What a row takes in a bucket beside its text, so that empty texts fill buckets too.
+ROW_BYTES = 64
+# Leading key bits that the directory can use at most: enough for 128 TB in full buckets.
+MAX_DEPTH = 22
+# Columns of a row in the index, beside those of its chain.
+KEPT = ["owner", "key", "pages", "id", "row_no", "n_points"]
+ID = KEPT.index("id")
 
 
 def build_directory(cell_bytes: np.ndarray, bucket_bytes: int) -> list[tuple[int, int]]:
@@ -57,60 +62,86 @@ def build_directory(cell_bytes: np.ndarray, bucket_bytes: int) -> list[tuple[int
 
 
 def keyed_texts(rows: DataFrame, slots: list[tuple[int, int]] | None) -> DataFrame:
-    """``rows`` with the text replaced by its key and sizes, and given a directory also by its owner and bytes."""
+    """``rows`` with the text replaced by its key and sizes, and given a directory also by its bucket and bytes."""
+    directory = None if slots is None else np.array(slots, np.int64)
 
     def make():
-        shift = 64 - ((len(slots or [0])).bit_length() - 1)
-
         def run(texts: list[str]) -> list[list]:
             plain = [t.encode().translate(None, WHITE_SPACE) for t in texts]
             keys = [xxhash.xxh3_64_intdigest(b) for b in plain]
             out = [[k - (1 << 63) for k in keys], list(map(len, texts)), list(map(len, plain))]
-            if slots is None:
+            if directory is None:
                 return out
-            homes = [slots[k >> shift] for k in keys]
-            return out + [[first + i % pages for i, (first, pages) in enumerate(homes)], plain]
+            shift = 64 - (len(directory).bit_length() - 1)
+            first, pages = directory[[k >> shift for k in keys]].T if keys else ([], [])
+            return out + [first, pages, plain]
 
         return run
 
     fields = [T.StructField(n, T.LongType()) for n in ("key", "n_points", "n_bytes")]
     if slots is not None:
-        fields += [T.StructField("owner", T.LongType()), T.StructField("plain", T.BinaryType())]
+        fields += [T.StructField("first_page", T.LongType()), T.StructField("pages", T.LongType()), T.StructField("plain", T.BinaryType())]
     return map_texts(rows, "text", make, fields)
 
 
 def chain_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest every text of rows in key order; rows that equal an earlier one of their key share its digest.
+    """Give every row the first row of its chain, the length of the chain and the digest of its text.
 
-    Only one text for each chain of the current key is held.
+    Rows arrive by owner and key, and the row to keep comes first. Of the
+    current key, one text for each chain and the numbers of its rows are held.
     """
     current, chains = None, []
-    for batch in batches:
-        digests = []
-        for key, plain in zip(batch["key"].to_pylist(), batch["plain"].to_pylist(), strict=True):
-            if key != current:
-                current, chains = key, []
-            digest = next((d for text, d in chains if text == plain), None)
-            if digest is None:
-                digest = hashlib.sha256(plain).hexdigest()
-                chains.append((plain, digest))
-            digests.append(digest)
-        kept = [n for n in batch.schema.names if n not in ("plain", "key", "n_bytes")]
-        yield pa.RecordBatch.from_arrays([batch[n] for n in kept] + [pa.array(digests, pa.string())], names=kept + ["text_sha256"])
+    kind = None
 
+    def finished(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [()] * len(kind)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], schema=kind)
 
-def build_index(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Write the index of ``rows`` (id, row_no, text) to shared files, a folder for each owner, and read it."""
-    spark = rows.sparkSession
+    def close() -> list[tuple]:
+        return [(*row, i == 0, chain[0][ID], len(chain), digest) for _, digest, chain in chains for i, row in enumerate(chain)]
+
+    for batch in batches:
+        if kind is None:
+            kept = [batch.schema.field(n) for n in KEPT]
+            more = [("leads", pa.bool_()), ("keep_id", batch.schema.field("id").type), ("group_size", pa.int64()), ("text_sha256", pa.string())]
+            kind = pa.schema(kept + [pa.field(*m) for m in more])
+        done = []
+        for plain, *row in zip(batch["plain"].to_pylist(), *(batch[n].to_pylist() for n in KEPT), strict=True):
+            if row[:2] != current:
+                done += close()
+                current, chains = row[:2], []
+            chain = next((c for text, _, c in chains if text == plain), None)
+            if chain is None:
+                chain = []
+                chains.append((plain, hashlib.sha256(plain).hexdigest(), chain))
+            chain.append(row)
+        yield finished(done)
+    if chains:
+        yield finished(close())
+
+
+def bucket_cells(rows: DataFrame, bucket_bytes: int) -> np.ndarray:
+    """Bytes under each value of the leading key bits, with as many bits as the amount of text calls for."""
     top = F.shiftrightunsigned(F.col("key").bitwiseXOR(F.lit(-(1 << 63))), 64 - MAX_DEPTH)
-    cells = np.zeros(1 << MAX_DEPTH, np.int64)
-    for cell, size in keyed_texts(rows, None).groupBy(top.alias("cell")).agg(F.sum("n_bytes")).collect():
+    fine = saved(keyed_texts(rows, None).groupBy(top.alias("cell")).agg(F.sum(F.col("n_bytes") + ROW_BYTES).alias("size")), "text-cells")
+    total = fine.agg(F.sum("size")).first()[0] or 0
+    # Four bits more than even buckets need, for the uneven ones.
+    depth = min(MAX_DEPTH, (total // bucket_bytes).bit_length() + 4)
+    cells = np.zeros(1 << depth, np.int64)
+    for cell, size in fine.groupBy(F.shiftright("cell", MAX_DEPTH - depth)).agg(F.sum("size")).toLocalIterator():
         cells[cell] = size
-    owned = keyed_texts(rows, build_directory(cells, bucket_bytes)).repartition("owner").sortWithinPartitions("owner", "key")
-    schema = T.StructType([f for f in owned.schema.fields if f.name not in ("plain", "key", "n_bytes")] + [T.StructField("text_sha256", T.StringType())])
-    path = new_workspace(spark, "text-index")
-    owned.mapInArrow(chain_texts, schema).write.partitionBy("owner").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return cells
+
+
+def build_index(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Write the index of ``rows`` (id, row_no, text) to shared files, ordered by owner and key, and read it."""
+    placed = keyed_texts(rows, build_directory(bucket_cells(rows, bucket_bytes), bucket_bytes))
+    owned = placed.withColumn("owner", F.col("first_page") + F.pmod(F.xxhash64("row_no"), F.col("pages"))).select(*KEPT, "plain")
+    best_first = [F.col("n_points").desc(), F.col("id").asc_nulls_last(), "row_no"]
+    ordered = owned.repartition("owner").sortWithinPartitions("owner", "key", *best_first)
+    more = [("leads", T.BooleanType()), ("keep_id", rows.schema["id"].dataType), ("group_size", T.LongType()), ("text_sha256", T.StringType())]
+    schema = T.StructType([owned.schema[n] for n in KEPT] + [T.StructField(*m) for m in more])
+    return saved(ordered.mapInArrow(chain_texts, schema), "text-index")
 
 
 def duplicate_groups(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -121,16 +152,14 @@ def duplicate_groups(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     stays. A null text equals an empty one.
     """
     index = build_index(rows, bucket_bytes)
+    columns = ["id", "row_no", "keep_id", "group_size", "kept", "text_sha256"]
+    whole = index.filter("pages = 1").withColumnRenamed("leads", "kept").select(*columns)
+    paged = index.filter("pages > 1")
     rank = F.struct((-F.col("n_points")).alias("points"), F.col("id").isNull().alias("no_id"), "id", "row_no")
-    groups = index.groupBy("text_sha256").agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
-    return index.join(groups, "text_sha256").select(
-        "id",
-        "row_no",
-        F.col("first.id").alias("keep_id"),
-        "group_size",
-        (F.col("row_no") == F.col("first.row_no")).alias("kept"),
-        "text_sha256",
-    )
+    chains = paged.filter("leads").groupBy("text_sha256").agg(F.min(rank).alias("first"), F.sum("group_size").alias("group_size"))
+    merged = spread_join(paged.select("id", "row_no", "text_sha256"), chains, ["text_sha256"], ["row_no"])
+    merged = merged.withColumns({"keep_id": F.col("first.id"), "kept": F.col("row_no") == F.col("first.row_no")})
+    return whole.unionByName(merged.select(*columns))
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

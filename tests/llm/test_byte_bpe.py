@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from voltlake.llm.byte_bpe import SPLIT_PATTERN, build_tokenizer, decode_ids, encode_texts, encoding_digests, read_ranks, token_bytes, token_offsets
+from voltlake.llm.byte_bpe import SPLIT_PATTERN, build_tokenizer, decode_ids, decode_texts, encode_texts, encoding_digests, read_ranks, token_bytes
 from voltlake.llm.jobs import VOCABULARY, vocabulary_path
 
 
@@ -49,7 +49,21 @@ def test_round_trip_and_offsets(docs, no_docs, rows, ranks):
     assert set(encoded.columns) == set(docs.columns) - {"text"} | {"token_ids"}
     back = Counter((r.doc_id, decode_ids(r.token_ids, table).decode()) for r in encoded.collect())
     assert back == Counter((i, t or "") for i, t, *_ in rows)
-    text = "né 🙂 ok"
-    offsets = token_offsets(tokenizer, text)
-    assert offsets[0][0] == 0 and offsets[-1][1] == len(text)
     assert encode_texts(no_docs, vocabulary_path()).count() == 0
+
+
+def test_columns_of_ids_decode_and_offsets_point_into_the_text(spark, ranks):
+    table = token_bytes(build_tokenizer(ranks))
+    texts = ["né 🙂 ok", "", None, *odd_texts()[:200]]
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id int, text string, token_ids string")
+    encoded = encode_texts(docs, vocabulary_path(), offsets="places")
+    plain = {r.doc_id: r.token_ids for r in encode_texts(docs, vocabulary_path()).collect()}
+    for row in encoded.collect():
+        text = texts[row.doc_id] or ""
+        assert row.token_ids == plain[row.doc_id] and len(row.places) == len(row.token_ids)
+        for token, (start, end) in zip(row.token_ids, row.places, strict=True):
+            assert table[token] in text[start:end].encode()
+        assert {i for start, end in row.places for i in range(start, end)} == set(range(len(text)))
+    assert {r.doc_id: r.text for r in decode_texts(encoded, vocabulary_path()).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    cut = spark.createDataFrame([(plain[0][:-1],), (None,)], "token_ids array<int>")
+    assert [r.text for r in decode_texts(cut, vocabulary_path()).collect()] == [decode_ids(plain[0][:-1], table).decode(errors="replace"), ""]

@@ -1,7 +1,9 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.made_texts import WORDS
-from voltlake.llm.quality_rules import keep_good, quality_verdicts
+from voltlake.llm.quality_rules import keep_good, narrowed, quality_verdicts
 
 
 def counts(text):
@@ -62,3 +64,20 @@ def test_kept_rows_have_all_columns(docs, no_docs):
     expected = Counter(r.doc_id for r in quality_verdicts(docs).filter("kept").collect())
     assert Counter(r.doc_id for r in kept.collect()) == expected
     assert keep_good(no_docs).count() == quality_verdicts(no_docs).count() == 0
+
+
+def test_columns_named_like_limits_and_counts_pass_unchanged(spark, docs):
+    named = ["limit_lang", "limits", "word_length_max", "count_n_words", "passes"]
+    more = docs.withColumns({name: F.lit("own") for name in named})
+    kept = keep_good(more)
+    assert kept.columns == more.columns
+    assert {tuple(r) for r in kept.select(*named).collect()} == {("own",) * len(named)}
+    assert kept.count() == keep_good(docs).count()
+
+
+def test_limits_change_smoothly_with_the_size_of_a_group(spark):
+    ends = "struct<min: double, max: double, reach: double>"
+    df = spark.createDataFrame([(n, (0.0, 5.0, 2.0), (1.0, 4.0, 1.5)) for n in range(1, 2001)], f"n bigint, own {ends}, wider {ends}")
+    limits = [r[0] for r in df.sort("n").select(narrowed(F.col("n"), F.col("own"), F.col("wider"))["max"]).collect()]
+    assert abs(limits[0] - 4) < 0.001 and abs(limits[-1] - 5) < 0.01
+    assert all(0 <= b - a < 0.01 for a, b in zip(limits, limits[1:], strict=False))

@@ -96,24 +96,45 @@ def chunk_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with ``text`` replaced by its token ids. A null text has none."""
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids", offsets: str | None = None) -> DataFrame:
+    """``docs`` with ``text`` replaced by its token ids. A null text has none.
+
+    ``offsets`` names a further column for the start and end character of every
+    token; tokens that split a character share its offsets.
+    """
     model = build_tokenizer(read_ranks(docs.sparkSession, vocabulary)).to_str()
 
     def make():
-        encode = chunk_encoder(Tokenizer.from_str(model))
+        tokenizer = Tokenizer.from_str(model)
+        encode = chunk_encoder(tokenizer)
 
         def run(texts: list[str]) -> list[list]:
-            return [[array("I", packed) for packed in encode(texts)]]
+            if offsets is None:
+                return [[array("I", packed) for packed in encode(texts)]]
+            found = [tokenizer.encode(t, add_special_tokens=False) for t in texts]
+            return [[e.ids for e in found], [e.offsets for e in found]]
 
         return run
 
-    return map_texts(docs, text, make, [T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    fields = [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if offsets is not None:
+        fields.append(T.StructField(offsets, T.ArrayType(T.ArrayType(T.IntegerType()))))
+    return map_texts(docs, text, make, fields)
+
 
+def decode_texts(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
+    """``docs`` with the token ids replaced by the text that they spell.
+
+    Characters that were split over tokens come back whole. Bytes that form no
+    character, as in a cut list of ids, become U+FFFD. Null ids give an empty text.
+    """
+    model = build_tokenizer(read_ranks(docs.sparkSession, vocabulary)).to_str()
+
+    def make():
+        table = token_bytes(Tokenizer.from_str(model))
+        return lambda lists: [[decode_ids(i, table).decode(errors="replace") for i in lists]]
 
-def token_offsets(tokenizer: Tokenizer, text: str) -> list[tuple[int, int]]:
-    """Start and end character of every token; tokens that split a character share its offsets."""
-    return tokenizer.encode(text, add_special_tokens=False).offsets
+    return map_texts(docs, ids, make, [T.StructField(text, T.StringType())])
 
 
 def decode_ids(ids: list[int], table: list[bytes]) -> bytes:

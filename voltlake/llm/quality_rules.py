@@ -37,7 +37,7 @@ SIGNALS = {
 TWO_SIDED = {"word_length"}
 # Signals that differ by language and script, so that languages aren't compared by them.
 BY_LANGUAGE = {"word_length"}
-# Groups of fewer documents don't have limits of their own alone.
+# A group of this many documents counts as much as the wider range in its limits.
 FEW = 100
 
 
@@ -102,14 +102,16 @@ def usual_ranges(sketches: DataFrame, keys: list[str], spread: float) -> DataFra
 
 
 def narrowed(n: Column, own: Column, wider: Column) -> Column:
-    """The range ``own``, cut to ``wider`` if it rests on few documents or ends far outside."""
+    """The range ``own``, drawn to its overlap with ``wider`` the more, the fewer documents it rests on.
+
+    The pull fades smoothly with the size ``n`` of the group, so one more
+    document never changes a limit by much. A range that ends far outside
+    ``wider`` is cut to the overlap whatever its size.
+    """
     far = (own["max"] > wider["max"] + wider["reach"]) | (own["min"] < wider["min"] - wider["reach"])
-    both = F.struct(
-        F.greatest(own["min"], wider["min"]).alias("min"),
-        F.least(own["max"], wider["max"]).alias("max"),
-        F.least(own["reach"], wider["reach"]).alias("reach"),
-    )
-    return F.when((n < FEW) | far, both).otherwise(own)
+    pull = F.when(far, 1.0).otherwise(FEW**2 / (FEW**2 + n.cast("double") * n))
+    overlap = {"min": F.greatest(own["min"], wider["min"]), "max": F.least(own["max"], wider["max"]), "reach": F.least(own["reach"], wider["reach"])}
+    return F.struct(*[(own[end] + pull * (value - own[end])).alias(end) for end, value in overlap.items()])
 
 
 def group_limits(counts: DataFrame, lang: str, source: str, spread: float = 3.0, prefix: str = "") -> DataFrame:
@@ -140,12 +142,13 @@ def group_limits(counts: DataFrame, lang: str, source: str, spread: float = 3.0,
 
 def judge(counts: DataFrame, limits: DataFrame, lang: str, source: str, prefix: str = "", verdict: str = "kept") -> DataFrame:
     """``counts`` with the column ``verdict``: false where a fixed or an adaptive rule fails."""
-    same_group = F.col(lang).eqNullSafe(F.col("limit_lang")) & F.col(source).eqNullSafe(F.col("limit_source"))
+    box = free_name(counts, "limits")
+    same_group = F.col(lang).eqNullSafe(F.col(f"{box}.limit_lang")) & F.col(source).eqNullSafe(F.col(f"{box}.limit_source"))
     usual = F.lit(True)
     for s in SIGNALS:
-        usual = usual & F.coalesce(signal(s, prefix).between(F.col(f"{s}_min"), F.col(f"{s}_max")), F.lit(True))
-    joined = counts.join(limits, same_group, "left").withColumn(verdict, ~base_failed(prefix) & usual)
-    return joined.drop(*limits.columns)
+        usual = usual & F.coalesce(signal(s, prefix).between(F.col(f"{box}.{s}_min"), F.col(f"{box}.{s}_max")), F.lit(True))
+    boxed = limits.select(F.struct(*limits.columns).alias(box))
+    return counts.join(boxed, same_group, "left").withColumn(verdict, ~base_failed(prefix) & usual).drop(box)
 
 
 def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -166,7 +169,10 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: s
     The counts are taken twice, once for the limits and once beside the full
     rows, so that no text is shuffled.
     """
-    copy, mark, verdict = (free_name(docs, c) for c in ("text_copy", "count_", "passes"))
+    copy, verdict = (free_name(docs, c) for c in ("text_copy", "passes"))
+    mark = "count_"
+    while any(c.lower().startswith(mark) for c in docs.columns):
+        mark += "_"
     limits = saved(
         group_limits(count_signals(docs.select(F.col(lang).alias("lang"), F.col(source).alias("source"), F.col(text).alias("text")), "text"), "lang", "source"),
         "quality-limits",

@@ -84,9 +84,11 @@ def map_texts(
 
     ``make`` is called once in each task and returns a function from a batch
     of texts (nulls arrive as empty) to one list of values for each of
-    ``fields``. The other columns pass through untouched.
+    ``fields``. The other columns pass through untouched; one that is named
+    like a new column is replaced, as by ``withColumn``.
     """
-    kept = [f for f in df.schema.fields if f.name != text]
+    gone = {text.lower(), *(f.name.lower() for f in fields)}
+    kept = [f for f in df.schema.fields if f.name.lower() not in gone]
     names = [f.name for f in kept]
     types = [pa_type(f.dataType) for f in fields]
 

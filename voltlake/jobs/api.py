@@ -192,6 +192,18 @@ def ingest_weather_timeseries(
     return _land(spark, data_dir, WEATHER_OBJECT, weather_rows(good), lake, run_id, run_ts)
 
 
+def outage_fields(record: Column) -> list[Column]:
+    """The columns of an outage record."""
+    return [
+        _text(record, "$.outageId").alias("outage_id"),
+        _text(record, "$.feederId").alias("feeder_id"),
+        to_timestamp_utc(_text(record, "$.startedAt")).alias("started_at"),
+        to_timestamp_utc(_text(record, "$.restoredAt")).alias("restored_at"),
+        F.try_variant_get(record, "$.customersOut", "bigint").alias("customers_out"),
+        _text(record, "$.cause.code").alias("cause_code"),
+    ]
+
+
 def linked_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of the pages reached by following next links, and the
     requests whose chain broke at a link with no landed page."""
@@ -210,17 +222,7 @@ def linked_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     chain = landed.join(reached.select("page_id"), "page_id", "left_semi").join(since, "request_id", "left")
     records = js.explode_records(chain.withColumn("v", js.parse_payload(F.col("payload"))), "v", "$.records", ["request_id", "since"])
-    r = F.col("record")
-    rows = records.select(
-        "request_id",
-        _text(r, "$.outageId").alias("outage_id"),
-        _text(r, "$.feederId").alias("feeder_id"),
-        to_timestamp_utc(_text(r, "$.startedAt")).alias("started_at"),
-        to_timestamp_utc(_text(r, "$.restoredAt")).alias("restored_at"),
-        F.try_variant_get(r, "$.customersOut", "bigint").alias("customers_out"),
-        _text(r, "$.cause.code").alias("cause_code"),
-        F.col("since"),
-    )
+    rows = records.select("request_id", *outage_fields(F.col("record")), "since")
     broken = reached.filter("broken").select("request_id", "page_id")
     return rows, broken
 

@@ -120,3 +120,16 @@ def test_query_rendering(spark):
     assert got["q2"].base_sql == "SELECT 1 -- trailing note\n" and got["q2"].bound_sql == got["q2"].base_sql
     assert got["q3"].bound_sql == "SELECT * FROM t WHERE id > 12"
     assert got["q4"].has_placeholder and got["q4"].bound_sql is None
+
+
+def test_declared_columns_as_a_load_applies_them(spark):
+    rows = [
+        col("o1", 2, "Meter No", target_column_name="meter", data_type="integer", nullable=False),
+        col("o1", 1, "Reading-At", data_type="timestamp", nullable=None),
+        col("o1", 3, "SEEN", origin="discovered"),
+        col("o2", 1, "other"),
+    ]
+    got = cat.column_specs(spark.createDataFrame(rows, COLS), "o1")
+    assert [(c.name, c.type, c.nullable, c.source_column_name) for c in got] == [
+        ("reading_at", "timestamp", True, "Reading-At"), ("meter", "integer", False, "Meter No")
+    ]

@@ -81,3 +81,23 @@ def test_file_spread_over_batches_keeps_all_rows(spark):
     assert sorted((r.customer_id, r.region_code) for r in landed.collect()) == [("c1", "north"), ("c2", "south"), ("c3", "east")]
     counts = spark.read.parquet(lake.state("run_events")).filter("status = 'SUCCESS'").select("rows_written").collect()
     assert sorted(r[0] for r in counts) == [0, 1, 2]
+
+
+def test_dedup_within_a_window_forgets_old_keys(spark):
+    root = new_workspace(spark, "test-window-stream")
+    landing, target, checkpoint = f"{root}/landing", f"{root}/target", f"{root}/checkpoint"
+    schema = spark.createDataFrame([], "row_id long, load_tstz timestamp").schema
+
+    def land(*rows):
+        times = [(i, datetime(2026, 1, 1, hour)) for i, hour in rows]
+        spark.createDataFrame(times, schema).coalesce(1).write.mode("append").parquet(landing)
+        query = sp.start_dedup_stream(sp.landed_stream(spark, landing, schema, 1), ["row_id"], target, checkpoint,
+                                      time_column="load_tstz", window="2 hours")
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    land((1, 1), (2, 1), (2, 1))
+    land((2, 1), (3, 2))  # a late copy and a new row, both inside the window
+    assert land((4, 9)) <= 4
+    assert land((5, 10), (6, 3)) == 2  # row 6 lies below the window; only rows 4 and 5 are remembered
+    assert sorted(r.row_id for r in spark.read.parquet(target).collect()) == [1, 2, 3, 4, 5]

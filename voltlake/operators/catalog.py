@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.casts import BRONZE_TYPES
 from voltlake.functions.text import SAFE_IDENTIFIER, blank_to_null, dedupe_names, normalize_name, strip_ws
 from voltlake.operators.latest import catalog_objects, catalog_systems
+from voltlake.operators.schema import ColumnSpec
 
 DEFAULT_STORAGE = "local_bronze"
 DEFAULT_CLASSIFICATION = "internal"
@@ -197,6 +198,18 @@ def schema_policies(columns: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def column_specs(columns: DataFrame, object_id: str) -> list[ColumnSpec]:
+    """The columns declared for one object, in their order, as a load applies them. Columns may be null unless declared otherwise."""
+    best = _best_per_match(columns.filter(F.col("object_id") == object_id)).filter(F.col("origin") == "declared")
+    rows = best.select(
+        F.coalesce(blank_to_null(F.col("target_column_name")), F.col("match_name")).alias("name"),
+        _declared_type(F.col("data_type"), F.col("source_data_type")).alias("type"),
+        F.coalesce("nullable", F.lit(True)).alias("nullable"),
+        "source_column_name",
+    )
+    return [ColumnSpec(**r.asDict()) for r in rows.orderBy(best["ordinal_position"].asc_nulls_last(), "name").collect()]
+
+
 def schema_drift(columns: DataFrame) -> DataFrame:
     """Columns added, removed or retyped between an object's declared and
     discovered schemas (objects having both)."""

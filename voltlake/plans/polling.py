@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.operators.latest import latest_by
 from voltlake.plans.increments import FIRST_MARK, committed_mark, published_runs
-from voltlake.plans.runner import RunFailed, RunResult, mark_text, run_to_bronze
+from voltlake.plans.runner import RunFailed, RunResult, fail_run, mark_text, run_to_bronze
 from voltlake.sinks.bronze import Lake, SourceIdentity, with_lineage
 from voltlake.sources.http import Paging, RetryPolicy, fetch_pages, with_param
 
@@ -47,8 +47,7 @@ def poll_changes(
     answered = F.count_distinct(F.when(F.col("http_status") == 200, F.col("request_url")))
     if pages.agg((F.count_distinct("request_url") > answered) | F.bool_or("truncated")).first()[0]:
         failure = RunFailed("the answer is incomplete: a page failed or the page limit was reached")
-        lake.append_event(source, run_id, "FAILED", run_ts, end=datetime.now(timezone.utc), error_message=str(failure))
-        return RunResult(source.object_id, run_id, "FAILED", previous_mark=since, error=str(failure), failure=failure)
+        return fail_run(lake, source, run_id, run_ts, failure, since)
     rows = with_lineage(shape(pages.filter("http_status = 200")), source, run_id, run_ts)
     return run_to_bronze(lake, source, rows, run_id, run_ts, mark_column=mark_column, previous_mark=since, checks=checks)
 

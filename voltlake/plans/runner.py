@@ -107,6 +107,14 @@ def source_identity(spark: SparkSession, data_dir: str, object_id: str, load_str
     return identity
 
 
+def fail_run(
+    lake: Lake, source: SourceIdentity, run_id: str, run_ts: datetime, failure: Exception, previous_mark: str | None = None
+) -> RunResult:
+    """Record a run that stopped before its rows could be written."""
+    lake.append_event(source, run_id, "FAILED", run_ts, end=datetime.now(timezone.utc), error_message=str(failure))
+    return RunResult(source.object_id, run_id, "FAILED", previous_mark=previous_mark, error=str(failure), failure=failure)
+
+
 def run_to_bronze(
     lake: Lake,
     source: SourceIdentity,

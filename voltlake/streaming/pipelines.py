@@ -104,17 +104,22 @@ def current_ledger(spark: SparkSession, state: str) -> DataFrame:
 # -- de-duplicated landing ------------------------------------------------------
 
 
-def start_dedup_stream(rows: DataFrame, keys: list[str], target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_dedup_stream(rows: DataFrame, keys: list[str], target: str, checkpoint: str, available_now: bool = True,
+                       time_column: str | None = None, window: str | None = None) -> StreamingQuery:
     """Land a stream keeping the first copy of each key; later copies (in the
     same or any later batch) are dropped by the streaming de-duplication
-    state, and the sink writes one folder per batch."""
+    state, and the sink writes one folder per batch.
+
+    Every key stays in the state unless ``time_column`` and ``window`` (such as
+    "2 hours") are given. Then keys are forgotten once the newest time is more
+    than the window past theirs, and rows that arrive later than that are
+    dropped, as by a load that re-reads the same window below its mark."""
     use_rocksdb_state(rows.sparkSession)
-    writer = (
-        rows.dropDuplicates(keys)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(folder_sink(target))
-    )
+    if time_column and window:
+        first = rows.withWatermark(time_column, window).dropDuplicatesWithinWatermark(keys)
+    else:
+        first = rows.dropDuplicates(keys)
+    writer = first.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(folder_sink(target))
     return _run(writer, available_now)
 
 

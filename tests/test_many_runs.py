@@ -97,3 +97,19 @@ def test_a_backfill_loads_late_rows_and_leaves_the_mark(spark):
     assert sorted(n for _, _, n in readable(lake)) == [1, 1, 2, 3]
     assert committed_mark(lake, "meters")[1] == at(3)
     assert backfill(lake, SOURCE, table, "loaded", "again", at(7)).rows_written == 0
+
+
+def test_a_backfill_compares_only_lost_rows_one_by_one(spark, monkeypatch):
+    lake = Lake(spark, new_workspace(spark, "backfill-test"))
+    table = spark.range(500).selectExpr("id", "timestamp '2026-01-01 00:30:00' AS loaded", "if(id % 100 = 7, null, if(id % 100 = 8, 2, 1)) AS batch")
+    load_increment(lake, SOURCE, table.filter("batch = 1"), "loaded", "run-1", at(4))
+    compared, plain = [], type(table).exceptAll
+
+    def counted(ours, theirs):
+        compared.append(ours.count())
+        return plain(ours, theirs)
+
+    monkeypatch.setattr(type(table), "exceptAll", counted)
+    assert backfill(lake, SOURCE, table, "loaded", "late", at(6), "batch").rows_written == 10
+    assert compared == [10]
+    assert sorted(n for n, in spark.read.parquet(*published_runs(lake, "meters")).select("id").collect()) == list(range(500))

@@ -67,3 +67,12 @@ def test_the_model_finds_mistyped_cards_in_a_cards_context(spark):
     found = find_personal_data(rows_of(spark, texts))
     extra = {r.row_no for r in found.filter(F.size(only(F.col("spans"), list(GENERATORS))) > 0).collect()}
     assert extra == {2 * i for i in wrong}
+
+
+def test_thresholds_count_rare_contacts_among_many_numbers(spark):
+    # Every twelfth address is broken but has the form of the others, so no threshold reaches the wanted precision.
+    contacts = [f"write {'anna%03d@mail_.example' % i if i % 12 == 0 else 'an_na%03d@mail.example' % i} today" for i in range(200)]
+    numbers = [" ".join(f"{n}/x" for n in range(start, start + 1000)) for start in range(1_000_000, 1_400_000, 1000)]
+    found = find_personal_data(rows_of(spark, contacts + numbers))
+    assert found.filter(F.size(only(F.col("spans"), list(GENERATORS))) > 0).count() == 0
+    assert found.filter(F.size("spans") > 0).count() == 183

@@ -5,8 +5,9 @@ give spans that always count. Two broad generators propose further, possibly
 overlapping candidates: anything around an at sign and any long run of digits.
 Gradient-boosted trees score each candidate by its form and its surroundings.
 They learn from the strict spans, without seeing the checks, so that a mistyped
-card number beside a card's usual context is found too. A threshold per
-generator, set on candidates that training left out, selects what to redact.
+card number beside a card's usual context is found too. One half of all
+candidates trains the model. On the other half, a threshold per generator is set
+that selects what to redact.
 """
 
 from __future__ import annotations
@@ -44,7 +45,6 @@ GENERATORS = {
     "number": (r"\+?(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,24}+", r"[0-9](?:[\x20().-]{0,2}[0-9]){6}", ["ip", "card", "phone"]),
 }
 CONTEXT = 24
-TRAINING_SPANS = 20_000
 WANTED_PRECISION = 0.98
 SCORE_STEPS = 200
 CANDIDATE = "array<struct<generator:int,start:int,end:int,value:string,before:string,after:string>>"
@@ -103,18 +103,21 @@ def form_and_context() -> dict[str, Column]:
 class CandidateModel:
     """Boosted trees over candidates, with the least score for each generator."""
 
-    def __init__(self, sample: DataFrame):
-        """Fit on one half of ``sample`` (inputs and ``label``) and set thresholds on the other."""
+    def __init__(self, forms: DataFrame):
+        """Fit on one half of the candidates and set thresholds on the other.
+
+        ``forms`` has one row for all candidates of a half that share their
+        inputs and ``label``, with their number as ``copies``."""
         self.assembler = VectorAssembler(inputCols=list(form_and_context()), outputCol="form")
         self.trees, self.least = None, {}
-        if sample.select("label").distinct().count() < 2 or sample.filter("for_training").select("label").distinct().count() < 2:
+        if forms.filter("for_training").select("label").distinct().count() < 2:
             return
-        trees = GBTClassifier(featuresCol="form", labelCol="label", maxIter=10, maxDepth=4, seed=1, cacheNodeIds=False)
-        self.trees = trees.fit(self.assembler.transform(sample.filter("for_training")))
-        checked = self.score(sample.filter("not for_training")).groupBy("generator", F.floor(F.col("score") * SCORE_STEPS).alias("step"))
+        trees = GBTClassifier(featuresCol="form", labelCol="label", weightCol="copies", maxIter=10, maxDepth=4, seed=1, cacheNodeIds=False)
+        self.trees = trees.fit(self.assembler.transform(forms.filter("for_training")))
+        checked = self.score(forms.filter("not for_training")).groupBy("generator", F.floor(F.col("score") * SCORE_STEPS).alias("step"))
         right: dict[int, float] = {}
-        total: dict[int, int] = {}
-        for r in checked.agg(F.sum("label").alias("right"), F.count("*").alias("total")).orderBy(F.desc("step")).collect():
+        total: dict[int, float] = {}
+        for r in checked.agg(F.sum(F.col("label") * F.col("copies")).alias("right"), F.sum("copies").alias("total")).orderBy(F.desc("step")).collect():
             g = int(r["generator"])
             right[g], total[g] = right.get(g, 0) + r["right"], total.get(g, 0) + r["total"]
             if right[g] >= WANTED_PRECISION * total[g]:
@@ -145,12 +148,12 @@ def find_personal_data(rows: DataFrame) -> DataFrame:
     found = saved(searched, "personal-data")
     each = found.filter(F.size("candidates") > 0).select("row_no", "strict", F.explode("candidates").alias("c")).select("row_no", "strict", "c.*")
     overlaps = F.exists("strict", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    order = F.xxhash64("value", "before", "start")
+    half = F.xxhash64("value", "before", "start") % 2 == 0
     inputs = {name: c.cast("double") for name, c in form_and_context().items()}
-    candidates = each.withColumn("label", overlaps.cast("double")).withColumn("order", order).withColumns(inputs)
-    sample = saved(candidates.orderBy("order", "row_no").limit(TRAINING_SPANS).withColumn("for_training", F.col("order") % 2 == 0), "candidate-sample")
+    candidates = each.withColumn("label", overlaps.cast("double")).withColumn("for_training", half).withColumns(inputs)
+    forms = candidates.groupBy("for_training", "label", *inputs).agg(F.count("*").cast("double").alias("copies"))
     names = F.array(*[F.lit(g) for g in GENERATORS])
     span = F.struct("start", (F.col("generator") + len(RULES)).cast("int").alias("kind_no"), "end", F.get(names, F.col("generator").cast("int")).alias("kind"))
-    more = CandidateModel(sample).select(candidates.filter("label = 0")).groupBy("row_no").agg(F.collect_list(span).cast(SPANS).alias("more"))
+    more = CandidateModel(saved(forms, "candidate-forms")).select(candidates.filter("label = 0")).groupBy("row_no").agg(F.collect_list(span).cast(SPANS).alias("more"))
     joined = found.join(more, "row_no", "left").withColumn("spans", sort_spans(F.concat("strict", F.coalesce("more", F.array().cast(SPANS)))))
     return joined.drop("strict", "candidates", "more")
